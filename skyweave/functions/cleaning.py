@@ -69,5 +69,15 @@ def clean_cell(col, dtype: T.DataType) -> Column:
     return null_missing(col, dtype)
 
 
+def ntz_as_instant(col) -> Column:
+    """Read a TIMESTAMP_NTZ written in UTC as an absolute TIMESTAMP.
+
+    Counting microseconds from the NTZ epoch keeps the result independent
+    of the session time zone, unlike a plain cast.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(col)))
+
+
 def _col(col) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
     range, so its size is fixed by ``num_partitions``) is turned into
     offsets and broadcast back.  With a unique order the ids depend only on
     the data, never on partitioning.  ``start`` may be a literal or a Column.
+
+    The ranged rows are persisted so the count pass and the numbering pass
+    see the same range boundaries; a lost block is rebuilt from the same
+    shuffle, whose partitioner is fixed once sampled.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -24,7 +29,8 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_rng", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_rng").cast("long"), 33)))
+                            - F.shiftleft(F.col("_rng").cast("long"), 33))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     counts = ranged.groupBy("_rng").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

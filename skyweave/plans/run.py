@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave.functions.cleaning import ntz_as_instant
 from skyweave.operators.crossmatch import clean_payload, cone_join, nearest_match
 from skyweave.operators.keys import assign_ids, unresolved_sources
 from skyweave.plans.catalog import build_source_catalog, source_rows
@@ -63,7 +64,8 @@ class CatalogRun:
     @cached_property
     def votes(self) -> DataFrame:
         """Valid vote lines with vote_id, ddid, user_name, created_at, received_at."""
-        docs = self.raw("vote_docs").select("line_id", "received_at", "doc")
+        docs = self.raw("vote_docs").select(
+            "line_id", ntz_as_instant("received_at").alias("received_at"), "doc")
         return valid_votes(docs)
 
     @cached_property

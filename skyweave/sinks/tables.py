@@ -8,6 +8,7 @@ target first so a rerun never adds a row twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -51,11 +52,14 @@ class Warehouse:
 
     def load_into_empty(self, df: DataFrame, name: str, schema: T.StructType,
                         allow_append: bool = False) -> DataFrame:
-        """Create ``name`` if absent, refuse a non-empty one, then write ``df``."""
-        self.create_if_absent(name, schema)
-        if not allow_append and not self.is_empty(name):
+        """Create ``name`` if absent, refuse a non-empty one, then write ``df``.
+
+        An absent table is created by the write itself.
+        """
+        if self.exists(name) and not allow_append and not self.is_empty(name):
             raise TableNotEmptyError(f"table {name!r} already holds rows")
-        self.append(df.select(*schema.fieldNames()), name)
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        self.append(rows, name)
         return self.read(name)
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:

@@ -96,6 +96,11 @@ def valid_votes(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
         F.col("_j.annotations").alias("_annotations"))
 
 
+def label_count(annotations: Column) -> Column:
+    """Number of annotations on a line carrying a non-NULL label."""
+    return F.size(F.filter(_label_entries(annotations), lambda e: e["label"].isNotNull()))
+
+
 def _label_entries(annotations: Column) -> Column:
     """(position, has_label, label) for each annotation, 1-based positions."""
     def entry(x, i):
