@@ -153,3 +153,17 @@ def dedupe_staged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     from skyweave.operators.catalog_quality import duplicate_rows
     run = CatalogRun(spark, data_dir)
     return duplicate_rows(run.staged(URAT), "row_id")
+
+
+def nearest_neighbor_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's nearest other source within five arcminutes."""
+    from skyweave.operators.neighbors import nearest_neighbors
+    run = CatalogRun(spark, data_dir)
+    return nearest_neighbors(run.positioned_sources(), 300.0)
+
+
+def friends_of_friends_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of sources linked by chains of neighbours within five arcminutes."""
+    from skyweave.operators.neighbors import friends_of_friends
+    run = CatalogRun(spark, data_dir)
+    return friends_of_friends(run.positioned_sources(), 300.0)

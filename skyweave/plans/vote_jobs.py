@@ -110,3 +110,23 @@ def label_color_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("c").alias("mean_w1_w4"))
     med = vo.exact_median(pairs, "label", "c").withColumnRenamed("median", "median_w1_w4")
     return stats.join(med, "label", "left")
+
+
+def weighted_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject labels with volunteers weighted by agreement, over ten rounds."""
+    from skyweave.operators.consensus import weighted_consensus as consensus
+    run = CatalogRun(spark, data_dir)
+    ev = (run.labels.where(F.col("user_name").isNotNull() & F.col("classified_as").isNotNull())
+          .select("user_name", "ddid", F.col("classified_as").alias("label")))
+    return consensus(ev, rounds=10)
+
+
+def predict_candidate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that volunteers would judge each unvoted source a good
+    disk candidate, from a model trained on the voted ones."""
+    from skyweave.models.quality import train_and_score, training_labels
+    run = CatalogRun(spark, data_dir)
+    labels = training_labels(run.subjects, vo.subject_consensus(run.labels))
+    labels = run.warehouse.overwrite(labels, "training_labels")
+    _, scored, _ = train_and_score(run.sources, labels)
+    return scored
