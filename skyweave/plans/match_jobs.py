@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.operators import crossmatch
-from skyweave.operators.crossmatch import candidate_counts
 from skyweave.plans.run import CatalogRun
 from skyweave.schemas import CATALOGS, HIP, URAT, AIS, HIP_MAIN, IPHAS, CatalogSpec
 
@@ -32,11 +31,18 @@ def best_match_urat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _enrich(spark: SparkSession, data_dir: str, spec: CatalogSpec) -> DataFrame:
     run = CatalogRun(spark, data_dir)
-    run.enrich(spec)
-    run.warehouse.overwrite(_status_for(run, [spec]), f"match_status_{spec.name}")
+    batch = run.enrich(spec)
+    status = crossmatch.match_status(run.sources, {spec.name: _counts(batch)})
+    run.warehouse.overwrite(status, f"match_status_{spec.name}")
     return run.match_rows(spec).select("designation", *spec.payload)
 
 
+def _counts(best: DataFrame) -> DataFrame:
+    """Candidate counts per source from a best-match batch."""
+    ref = "file_id" if "file_id" in best.columns else "_sid"
+    return best.select(F.col(ref).alias("id"), F.col("n_matches").alias("n_candidates"))
+
+
 def enrich_hip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parallax, proper motion and Hp magnitude from the nearest hip row."""
     return _enrich(spark, data_dir, HIP)
@@ -62,38 +68,53 @@ def enrich_iphas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enrich(spark, data_dir, IPHAS)
 
 
-def _status_for(run: CatalogRun, specs, resolved=None) -> DataFrame:
-    counts = {s.name: candidate_counts(run.positioned_sources(), run.staged(s),
-                                       s.radius_arcsec, ra=s.ra, dec=s.dec)
-              for s in specs}
-    return crossmatch.match_status(run.sources, counts, resolved)
+def _status_for(run: CatalogRun, specs) -> DataFrame:
+    """Match status of a fresh run: candidate counts from each catalog's
+    best-match aggregation (which counts all pairs per source)."""
+    counts = {s.name: _counts(run.best_matches(s)) for s in specs}
+    return crossmatch.match_status(run.sources, counts)
 
 
-def run_enrichments(run: CatalogRun, specs=CATALOGS) -> DataFrame:
-    """Run every enrichment into its match table and summarise each catalog.
+def run_enrichments(run: CatalogRun, specs=CATALOGS) -> tuple[DataFrame, DataFrame]:
+    """Run every enrichment into its match table; return (summary, status).
 
     Each catalog skips the sources its table already holds and appends only
     new matches, so after a stop the same call resumes without duplicates.
+    Sources already in a table before this run are reported as
+    'already_resolved'.
     """
-    sources = run.positioned_sources().select("id").persist()
-    n_sources = sources.count()
-    rows = []
+    counts, resolved = {}, {}
     for spec in specs:
-        run.enrich(spec)
-        matched = (run.warehouse.read(spec.match_table).select("file_id").distinct()
-                   .join(sources.select(F.col("id").alias("file_id")), "file_id")
-                   .count())
-        rows.append((spec.name, n_sources, matched, n_sources - matched))
-    sources.unpersist()
-    return run.spark.createDataFrame(
-        rows, "catalog string, sources bigint, matched bigint, no_data bigint")
+        run.warehouse.create_if_absent(spec.match_table, spec.match_schema())
+        before = run.warehouse.read(spec.match_table, spec.match_schema()).select(
+            F.col("file_id").alias("id")).distinct()
+        resolved[spec.name] = run.warehouse.overwrite(before, f"_resolved_{spec.name}")
+        counts[spec.name] = _counts(run.enrich(spec))
+    status = run.warehouse.overwrite(
+        crossmatch.match_status(run.sources, counts, resolved), "match_status")
+    ids = run.positioned_sources().select(F.col("id").alias("file_id"))
+    tagged = None
+    for spec in specs:
+        t = (run.warehouse.read(spec.match_table, spec.match_schema())
+             .select("file_id", F.lit(spec.name).alias("catalog")))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    matched = tagged.join(ids, "file_id").groupBy("catalog").agg(
+        F.count_distinct("file_id").alias("matched"))
+    n_sources = ids.count()
+    names = run.spark.createDataFrame([(s.name, i) for i, s in enumerate(specs)],
+                                      "catalog string, _k int")
+    summary = (names.join(matched, "catalog", "left")
+               .select("catalog", F.lit(n_sources).cast("long").alias("sources"),
+                       F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), "_k")
+               .withColumn("no_data", F.col("sources") - F.col("matched"))
+               .orderBy("_k").drop("_k"))
+    return summary, status
 
 
 def enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five enrichments as one resumable job, with a per-catalog summary."""
     run = CatalogRun(spark, data_dir)
-    summary = run_enrichments(run)
-    run.warehouse.overwrite(_status_for(run, CATALOGS), "match_status")
+    summary, _ = run_enrichments(run)
     return summary
 
 
@@ -112,7 +133,7 @@ def multi_catalog_sed(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = []
     for spec in CATALOGS:
         run.enrich(spec)
-        m = (run.warehouse.read(spec.match_table)
+        m = (run.warehouse.read(spec.match_table, spec.match_schema())
              .select(F.col("file_id").alias("id"), *wanted[spec.name],
                      F.lit(1).alias(f"_has_{spec.name}")))
         out = out.join(m, "id", "left")

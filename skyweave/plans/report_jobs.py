@@ -18,7 +18,7 @@ def build_report(run: CatalogRun, fold: bool = False) -> DataFrame:
     """Ingest, cross-match with urat and assemble the report (lazy)."""
     run.enrich(URAT)
     return rpt.composite_report(run.sources, run.subjects, run.labels,
-                                run.warehouse.read(URAT.match_table), fold=fold)
+                                run.warehouse.read(URAT.match_table, URAT.match_schema()), fold=fold)
 
 
 def composite_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,25 +110,27 @@ class CatalogRun:
         """Append new best matches for ``spec`` to its match table.
 
         Sources already in the match table are skipped, so rerunning after a
-        stop adds only what is missing.  Returns the rows appended by this
-        call: file_id, designation and the cleaned payload.
+        stop adds only what is missing.  The new matches are first written as
+        a batch table (file_id, designation, cleaned payload, n_matches) and
+        then appended, so the append never re-plans against the table it
+        adds to.  Returns the batch.
         """
         spec = CATALOGS_BY_NAME[spec] if isinstance(spec, str) else spec
         wh = self.warehouse
-        wh.create_if_absent(spec.match_table, spec.match_schema())
-        todo = unresolved_sources(self.sources, wh.read(spec.match_table))
+        schema = spec.match_schema()
+        wh.create_if_absent(spec.match_table, schema)
+        todo = unresolved_sources(self.sources, wh.read(spec.match_table, schema))
         best = self.best_matches(spec, todo)
         rows = clean_payload(best, list(spec.payload)).select(
-            *spec.payload, F.col("_sid").alias("file_id"), F.col("_sdes").alias("designation"))
-        # Materialise this batch first: the append must not re-plan against
-        # the table it is adding to.
+            *spec.payload, F.col("_sid").alias("file_id"), F.col("_sdes").alias("designation"),
+            "n_matches")
         batch = wh.overwrite(rows, f"_batch_{spec.match_table}")
-        wh.append(batch.select(*spec.match_schema().fieldNames()), spec.match_table)
+        wh.append(batch.select(*schema.fieldNames()), spec.match_table)
         return batch
 
     def match_rows(self, spec: CatalogSpec | str) -> DataFrame:
         """The stored match table joined to designations."""
         spec = CATALOGS_BY_NAME[spec] if isinstance(spec, str) else spec
-        m = self.warehouse.read(spec.match_table)
+        m = self.warehouse.read(spec.match_table, spec.match_schema())
         names = self.sources.select(F.col("id").alias("file_id"), "designation")
         return m.join(names, "file_id")

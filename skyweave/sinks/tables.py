@@ -39,10 +39,16 @@ class Warehouse:
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` unless it exists already."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+            fs, p = self._fs_path(name)
+            fs.mkdirs(p)
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read a table; with ``schema`` an empty (just created) table reads
+        as an empty frame."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def is_empty(self, name: str) -> bool:
         return not self.exists(name) or self.read(name).isEmpty()
