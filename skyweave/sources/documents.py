@@ -16,13 +16,16 @@ SUBJECT_DOC_SCHEMA = (
     "location struct<`2massj`: string, `2massk`: string>"
 )
 
-# Annotations stay raw JSON text per element, so a non-object element is
-# skipped on its own instead of voiding the whole array.
 VOTE_DOC_SCHEMA = (
     "_id struct<`$oid`: string>, created_at struct<`$date`: string>, "
     "user_name string, subject_ids array<struct<`$oid`: string>>, "
-    "annotations array<string>"
+    "annotations array<map<string,string>>"
 )
+# Fallback for a line whose annotation array holds a non-object element,
+# which voids the typed array: read the elements as raw JSON text and parse
+# each on its own, so only the odd element is skipped.
+RAW_ANNOTATIONS_SCHEMA = "annotations array<string>"
+ANNOTATION_SCHEMA = "map<string,string>"
 
 LABEL_KEY = "classified_as"
 
@@ -70,13 +73,22 @@ def subject_rejects(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
             .select(*keep, F.col("_reason").alias("reason"), F.col(doc_col).alias("doc"))
 
 
+def _annotations(doc: Column) -> Column:
+    """Annotation maps: the typed parse, or, only where that failed, the
+    element-by-element parse (``coalesce`` evaluates it lazily)."""
+    raw = F.from_json(doc, RAW_ANNOTATIONS_SCHEMA).getField("annotations")
+    slow = F.transform(raw, lambda x: F.from_json(x, ANNOTATION_SCHEMA))
+    return F.coalesce(F.col("_j.annotations"), slow)
+
+
 def parse_vote_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add ``_reason`` (NULL for a valid line) and the parsed vote fields."""
     p = _parse(docs, VOTE_DOC_SCHEMA, doc_col)
+    p = p.withColumn("_annotations", _annotations(F.col(doc_col)))
     first = F.get(F.col("_j.subject_ids"), 0)
     reason = (F.when(F.col("_keys").isNull(), "bad_json")
                .when(first.getField("$oid").isNull(), "no_subject")
-               .when(F.col("_j.annotations").isNull(), "missing_annotations"))
+               .when(F.col("_annotations").isNull(), "missing_annotations"))
     return (p.withColumn("_reason", reason)
              .withColumn("vote_id", F.col("_j._id.$oid"))
              .withColumn("ddid", first.getField("$oid"))
@@ -92,40 +104,32 @@ def valid_votes(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     keep = [c for c in docs.columns if c != doc_col]
     p = parse_vote_docs(docs, doc_col)
     return p.where(F.col("_reason").isNull()).select(
-        *keep, "vote_id", "ddid", "user_name", "created_at",
-        F.col("_j.annotations").alias("_annotations"))
+        *keep, "vote_id", "ddid", "user_name", "created_at", "_annotations")
 
 
-def label_count(annotations: Column) -> Column:
-    """Number of annotations on a line carrying a non-NULL label."""
-    return F.size(F.filter(_label_entries(annotations), lambda e: e["label"].isNotNull()))
+def _has_label(m: Column) -> Column:
+    return F.coalesce(F.map_contains_key(m, LABEL_KEY), F.lit(False))
 
 
-def _label_entries(annotations: Column) -> Column:
-    """(position, has_label, label) for each annotation, 1-based positions."""
-    def entry(x, i):
-        m = F.from_json(x, "map<string,string>")
-        return F.struct((i + 1).alias("position"),
-                        F.coalesce(F.map_contains_key(m, LABEL_KEY), F.lit(False)).alias("has"),
-                        F.try_element_at(m, F.lit(LABEL_KEY)).alias("label"))
-    return F.filter(F.transform(annotations, entry), lambda e: e["has"])
+def label_count(annotations: Column) -> Column:
+    """Number of annotations on a line carrying a non-NULL label."""
+    return F.size(F.filter(annotations, lambda m: _has_label(m) & m[LABEL_KEY].isNotNull()))
 
 
 def explode_labels(votes: DataFrame) -> DataFrame:
     """One row per annotation that has the label key, whatever its value.
 
     ``votes`` comes from :func:`valid_votes`.  Output columns: the carried
-    columns, position, vote_id, ddid, classified_as, created_at, user_name.
+    columns, position (1-based index in the annotation array), vote_id,
+    ddid, classified_as, created_at, user_name.
     """
     carried = [c for c in votes.columns
                if c not in ("_annotations", "vote_id", "ddid", "created_at", "user_name")]
     e = votes.select(*carried, "vote_id", "ddid", "created_at", "user_name",
-                     F.explode(_label_entries(F.col("_annotations"))).alias("_e"))
-    return e.select(*carried,
-                    F.col("_e.position").cast("int").alias("position"),
-                    "vote_id", "ddid",
-                    F.col("_e.label").alias("classified_as"),
-                    "created_at", "user_name")
+                     F.posexplode("_annotations").alias("_i", "_m"))
+    return e.where(_has_label(F.col("_m"))).select(
+        *carried, (F.col("_i") + 1).cast("int").alias("position"), "vote_id", "ddid",
+        F.col("_m").getItem(LABEL_KEY).alias("classified_as"), "created_at", "user_name")
 
 
 def explode_votes(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
