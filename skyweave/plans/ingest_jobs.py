@@ -14,8 +14,6 @@ def ingest_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     Unreadable lines go to a quarantine table with their raw text and reason.
     """
     run = CatalogRun(spark, data_dir)
-    docs = run.raw("subject_docs").select("line_id", "doc")
-    run.warehouse.overwrite(documents.subject_rejects(docs), "subject_rejects")
     stored = run.store_subjects()
     return stored.select("line_id", "ddid", "wise_id", "state", "im_2massj", "im_2massk")
 
@@ -29,8 +27,6 @@ def subject_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explode the vote dump into one classification row per label annotation."""
     run = CatalogRun(spark, data_dir)
-    docs = run.raw("vote_docs").select("line_id", "doc")
-    run.warehouse.overwrite(documents.vote_rejects(docs), "vote_rejects")
     stored = run.store_classifications()
     return stored.select("line_id", "position", "vote_id", "ddid", "classified_as", "created_at")
 

@@ -20,8 +20,9 @@ from skyweave.plans.catalog import build_source_catalog, source_rows
 from skyweave.schemas import (CATALOGS_BY_NAME, CLASSIFICATION_TABLE, SUBJECT_TABLE,
                               CatalogSpec)
 from skyweave.session import new_work_dir
-from skyweave.sinks.tables import Warehouse
-from skyweave.sources.documents import explode_votes, flatten_subjects, valid_votes
+from skyweave.sinks.tables import RejectedLinesError, Warehouse
+from skyweave.sources.documents import (explode_votes, flatten_subjects, subject_rejects,
+                                        valid_votes, vote_rejects)
 from skyweave.sources.tables import read_in_stored_order, read_table, table_path
 
 
@@ -74,11 +75,23 @@ class CatalogRun:
         docs = self.raw("vote_docs").select("line_id", "doc")
         return explode_votes(docs)
 
-    def store_subjects(self, allow_append: bool = False) -> DataFrame:
+    def _quarantine(self, rejects: DataFrame, name: str, strict: bool) -> None:
+        """Write rejected lines, or with ``strict`` refuse the load before any write."""
+        stored = self.warehouse.overwrite(rejects, name)
+        if strict and not stored.isEmpty():
+            raise RejectedLinesError(f"{stored.count()} lines rejected; see {self.warehouse.path(name)}")
+
+    def store_subjects(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
+        """Quarantine unreadable subject lines, then load the rest with ids."""
+        docs = self.raw("subject_docs").select("line_id", "doc")
+        self._quarantine(subject_rejects(docs), "subject_rejects", strict)
         rows = assign_ids(self.subjects, ["line_id"])
         return self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
 
-    def store_classifications(self, allow_append: bool = False) -> DataFrame:
+    def store_classifications(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
+        """Quarantine unreadable vote lines, then load the label rows with ids."""
+        docs = self.raw("vote_docs").select("line_id", "doc")
+        self._quarantine(vote_rejects(docs), "vote_rejects", strict)
         rows = assign_ids(self.labels, ["line_id", "position"])
         return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE,
                                               allow_append)

@@ -113,3 +113,13 @@ IPHAS = CatalogSpec("iphas", "stage_iphas", ("r", "rErr", "i", "iErr", "ha", "ha
 
 CATALOGS = (HIP, URAT, AIS, HIP_MAIN, IPHAS)
 CATALOGS_BY_NAME = {c.name: c for c in CATALOGS}
+
+
+def stored_tables() -> dict[str, T.StructType]:
+    """The eight stored tables and their layouts."""
+    tables = {"sed": SOURCE_TABLE, "subjects": SUBJECT_TABLE,
+              "classifications": CLASSIFICATION_TABLE}
+    for spec in CATALOGS:
+        tables[spec.match_table] = T.StructType(
+            [T.StructField("id", T.LongType(), False)] + spec.match_schema().fields)
+    return tables

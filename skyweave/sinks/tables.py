@@ -16,6 +16,10 @@ class TableNotEmptyError(RuntimeError):
     """Raised when a load would add rows to a table that already holds some."""
 
 
+class RejectedLinesError(ValueError):
+    """Raised by a strict load when some input lines cannot be read."""
+
+
 class Warehouse:
     """A folder of Parquet tables, one subfolder per table."""
 
@@ -71,3 +75,11 @@ class Warehouse:
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
+
+
+def create_tables(warehouse: Warehouse, tables: dict[str, T.StructType]) -> None:
+    """Create every table in ``tables`` that does not exist yet, empty and
+    typed, leaving existing tables alone."""
+    for name, schema in tables.items():
+        if not warehouse.exists(name):
+            warehouse.spark.createDataFrame([], schema).write.mode("ignore").parquet(warehouse.path(name))

@@ -84,3 +84,14 @@ def test_duplicate_designations_identity(spark, scratch):
 def test_source_rows_without_exclusions_keeps_listed_names(spark, scratch):
     lines = _write_lines(spark, scratch, [_line("JA"), _line("JB")])
     assert source_rows(lines, None).count() == 2
+
+
+def test_create_tables_leaves_existing_tables(spark, scratch):
+    from skyweave.schemas import stored_tables
+    from skyweave.sinks.tables import create_tables
+    wh = Warehouse(spark, f"{scratch}/wh2")
+    spark.createDataFrame([(1, "JA")], "id long, designation string").write.parquet(wh.path("sed"))
+    create_tables(wh, stored_tables())
+    assert wh.read("sed").count() == 1
+    assert set(wh.read("urat").columns) >= {"id", "file_id", "pmRA", "e_gmag"}
+    assert wh.read("classifications").count() == 0
