@@ -10,7 +10,8 @@ from skyweave.functions.cleaning import strip_ws
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
-               start=0, num_partitions: int | None = None) -> DataFrame:
+               start=0, num_partitions: int | None = None,
+               persisted: list | None = None) -> DataFrame:
     """Number rows 1, 2, 3, ... (plus ``start``) in ``order_cols`` order.
 
     No single task sees all rows: the rows are range-partitioned and sorted
@@ -21,7 +22,9 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
 
     The ranged rows are persisted so the count pass and the numbering pass
     see the same range boundaries; a lost block is rebuilt from the same
-    shuffle, whose partitioner is fixed once sampled.
+    shuffle, whose partitioner is fixed once sampled.  Pass a list as
+    ``persisted`` to receive that cached frame and release it (see
+    :func:`release`) once the result has been written.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,6 +34,8 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
                 .withColumn("_pos", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_rng").cast("long"), 33))
                 .persist(StorageLevel.MEMORY_AND_DISK))
+    if persisted is not None:
+        persisted.append(ranged)
     counts = ranged.groupBy("_rng").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rng", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -40,6 +45,12 @@ def assign_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
               .drop("_rng", "_pos", "_off")
 
 
+def release(persisted: list) -> None:
+    """Unpersist frames cached by :func:`assign_ids`."""
+    while persisted:
+        persisted.pop().unpersist()
+
+
 def exclude_names(df: DataFrame, names: DataFrame, key: str = "designation") -> DataFrame:
     """Drop rows whose ``key`` appears in ``names``; unknown names do nothing."""
     return df.join(names.select(F.col(key)).distinct(), key, "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.keys import assign_ids, exclude_names
+from skyweave.operators.keys import assign_ids, exclude_names, release
 from skyweave.schemas import SOURCE_COLUMNS, SOURCE_TABLE
 from skyweave.sinks.tables import Warehouse
 from skyweave.sources.catalog_lines import clean_source_rows, first_row_per_key
@@ -24,13 +24,14 @@ def unique_sources(lines: DataFrame) -> DataFrame:
     return first_row_per_key(cleaned, "designation", columns=SOURCE_COLUMNS[1:])
 
 
-def source_rows(lines: DataFrame, exclusion_lines: DataFrame | None) -> DataFrame:
+def source_rows(lines: DataFrame, exclusion_lines: DataFrame | None,
+                persisted: list | None = None) -> DataFrame:
     """Unique, cleaned sources minus excluded names, with dense ids in
     designation order."""
     uniq = unique_sources(lines)
     if exclusion_lines is not None:
         uniq = exclude_names(uniq, exclusion_names(exclusion_lines))
-    return assign_ids(uniq, ["designation"]).select(*SOURCE_TABLE.fieldNames())
+    return assign_ids(uniq, ["designation"], persisted=persisted).select(*SOURCE_TABLE.fieldNames())
 
 
 def build_source_catalog(lines: DataFrame, exclusion_lines: DataFrame | None,
@@ -41,8 +42,11 @@ def build_source_catalog(lines: DataFrame, exclusion_lines: DataFrame | None,
     Excluded names are removed before the write, so nothing is deleted
     afterwards.
     """
-    rows = source_rows(lines, exclusion_lines)
-    return warehouse.load_into_empty(rows, table, SOURCE_TABLE)
+    cached: list = []
+    rows = source_rows(lines, exclusion_lines, cached)
+    stored = warehouse.load_into_empty(rows, table, SOURCE_TABLE)
+    release(cached)
+    return stored
 
 
 def append_new_sources(lines: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.operators import report as rpt
-from skyweave.operators.keys import assign_ids
+from skyweave.operators.keys import assign_ids, release
 from skyweave.plans.run import CatalogRun
 from skyweave.schemas import URAT
 from skyweave.sinks.tables import Warehouse
@@ -44,15 +44,17 @@ def export_html_rows(report: DataFrame, warehouse: Warehouse | None = None,
     extra line 0, and the lines are written as text files in line order;
     no step gathers the rows on one machine.
     """
+    cached: list = []
     body = assign_ids(report.select(F.col("designation").alias("_key"),
                                     rpt.html_cells(report).alias("html")),
-                      ["_key"], id_col="line_no").select("line_no", "html")
+                      ["_key"], id_col="line_no", persisted=cached).select("line_no", "html")
     head = report.sparkSession.createDataFrame(
         [(0, rpt.header_line(report.columns))], "line_no bigint, html string")
     lines = head.unionByName(body)
     if warehouse is None:
         return lines
     stored = warehouse.overwrite(lines, name)
+    release(cached)
     stored.orderBy("line_no").select("html").write.mode("overwrite").text(warehouse.path(name + "_text"))
     return stored
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.cleaning import ntz_as_instant
 from skyweave.operators.crossmatch import clean_payload, cone_join, nearest_match
-from skyweave.operators.keys import assign_ids, unresolved_sources
+from skyweave.operators.keys import assign_ids, release, unresolved_sources
 from skyweave.plans.catalog import build_source_catalog, source_rows
 from skyweave.schemas import (CATALOGS_BY_NAME, CLASSIFICATION_TABLE, SUBJECT_TABLE,
                               CatalogSpec)
@@ -50,7 +50,10 @@ class CatalogRun:
                                     self.warehouse)
 
     def sources_without_exclusions(self) -> DataFrame:
-        return self.warehouse.overwrite(source_rows(self.catalog_lines(), None), "sed_all")
+        cached: list = []
+        stored = self.warehouse.overwrite(source_rows(self.catalog_lines(), None, cached), "sed_all")
+        release(cached)
+        return stored
 
     def positioned_sources(self) -> DataFrame:
         return self.sources.where(F.col("ra").isNotNull() & F.col("dec").isNotNull())
@@ -85,16 +88,22 @@ class CatalogRun:
         """Quarantine unreadable subject lines, then load the rest with ids."""
         docs = self.raw("subject_docs").select("line_id", "doc")
         self._quarantine(subject_rejects(docs), "subject_rejects", strict)
-        rows = assign_ids(self.subjects, ["line_id"])
-        return self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
+        cached: list = []
+        rows = assign_ids(self.subjects, ["line_id"], persisted=cached)
+        stored = self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
+        release(cached)
+        return stored
 
     def store_classifications(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
         """Quarantine unreadable vote lines, then load the label rows with ids."""
         docs = self.raw("vote_docs").select("line_id", "doc")
         self._quarantine(vote_rejects(docs), "vote_rejects", strict)
-        rows = assign_ids(self.labels, ["line_id", "position"])
-        return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE,
-                                              allow_append)
+        cached: list = []
+        rows = assign_ids(self.labels, ["line_id", "position"], persisted=cached)
+        stored = self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE,
+                                                allow_append)
+        release(cached)
+        return stored
 
     # -- cross-match -----------------------------------------------------
     def staged(self, spec: CatalogSpec) -> DataFrame:
