@@ -188,3 +188,22 @@ def friends_of_friends_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from skyweave.operators.neighbors import friends_of_friends
     run = CatalogRun(spark, data_dir)
     return friends_of_friends(run.positioned_sources(), 300.0)
+
+
+def match_separation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far best matches lie from their sources, per catalog.
+
+    One row per (catalog, bin) with bin = floor(10 * separation) / 10
+    arcseconds of each source's nearest match within one arcsecond: the
+    number of sources and their mean separation.  A profile that stays flat
+    up to the radius points to chance matches; one that falls off points to
+    real counterparts.
+    """
+    run = CatalogRun(spark, data_dir)
+    out = None
+    for spec in CATALOGS:
+        b = run.best_matches(spec).select(F.lit(spec.name).alias("catalog"), "sep_arcsec")
+        out = b if out is None else out.unionByName(b)
+    bin_ = (F.floor(F.col("sep_arcsec") * 10) / 10).alias("bin_arcsec")
+    return out.groupBy("catalog", bin_).agg(F.count("*").alias("n_sources"),
+                                           F.avg("sep_arcsec").alias("mean_sep_arcsec"))

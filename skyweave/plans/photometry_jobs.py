@@ -60,3 +60,29 @@ def source_sed_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the four infrared magnitudes."""
     return photometry.magnitude_quantiles(CatalogRun(spark, data_dir).sources)
+
+
+def candidate_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess candidates that are stored sources, with what volunteers said.
+
+    One row per candidate in the source table: its excess significance, the
+    number of its subjects with a consensus, the consensus of its lowest such
+    subject, and the share of distinct votes behind that label.  Candidates
+    never shown to volunteers keep NULL vote columns.
+    """
+    from pyspark.sql import functions as F
+    from skyweave.operators import votes as vo
+    run = CatalogRun(spark, data_dir)
+    cands = selection.excess_candidates(_unique_clean_lines(run)).join(
+        run.sources.select("designation"), "designation", "left_semi")
+    cons = vo.subject_consensus(run.labels).select("ddid", "label", "n_votes", "share")
+    subj = (run.subjects.where(F.col("wise_id").isNotNull())
+            .select(F.col("wise_id").alias("designation"), "ddid").distinct())
+    per_source = subj.join(cons, "ddid").groupBy("designation").agg(
+        F.count("*").alias("n_subjects"),
+        F.min(F.struct("ddid", "label", "share")).alias("_c"))
+    return cands.join(per_source, "designation", "left").select(
+        "designation", "excess_sigma", "ext_flg",
+        F.coalesce("n_subjects", F.lit(0)).cast("long").alias("n_subjects"),
+        F.col("_c.ddid").alias("ddid"), F.col("_c.label").alias("consensus"),
+        F.col("_c.share").alias("share"))

@@ -356,6 +356,18 @@ DEDUPE_STAGED_CATALOG = (
     "SELECT * FROM g WHERE group_size > 1"
 )
 
+CANDIDATE_VOTE_SUMMARY = (
+    "WITH c AS (" + SELECT_EXCESS_CANDIDATES + "), "
+    "cons AS (" + SUBJECT_CONSENSUS + "), "
+    "s AS (SELECT DISTINCT wise_id AS designation, ddid FROM (" + INGEST_SUBJECTS + ") WHERE wise_id IS NOT NULL), "
+    "p AS (SELECT designation, count(*) AS n_subjects, arg_min(ddid, ddid) AS ddid, "
+    "arg_min(label, ddid) AS consensus, arg_min(share, ddid) AS share "
+    "FROM s JOIN cons USING (ddid) GROUP BY 1) "
+    "SELECT c.designation, c.excess_sigma, c.ext_flg, coalesce(p.n_subjects, 0) AS n_subjects, "
+    "p.ddid, p.consensus, p.share FROM c LEFT JOIN p USING (designation) "
+    "WHERE c.designation IN (SELECT designation FROM (" + _SOURCES + "))"
+)
+
 ORACLES = {
     "build_source_catalog": BUILD_SOURCE_CATALOG,
     "clean_source_rows": CLEAN_SOURCE_ROWS,
@@ -391,4 +403,5 @@ ORACLES = {
     "composite_report": COMPOSITE_REPORT,
     "source_label_summary": SOURCE_LABEL_SUMMARY,
     "dedupe_staged_catalog": DEDUPE_STAGED_CATALOG,
+    "candidate_vote_summary": CANDIDATE_VOTE_SUMMARY,
 }
