@@ -332,6 +332,22 @@ COMPOSITE_REPORT = (
     "FROM src JOIN agg ON agg.wise_id = src.designation LEFT JOIN u ON u.designation = src.designation"
 )
 
+COMPOSITE_REPORT_CASE_INSENSITIVE = (
+    "WITH src AS (" + _SOURCES + "), subj AS (SELECT *, rtrim(lower(wise_id), ' ') AS k FROM ("
+    + INGEST_SUBJECTS + ") WHERE wise_id IS NOT NULL), "
+    "lab AS (SELECT DISTINCT ddid, rtrim(lower(classified_as), ' ') AS label FROM (" + _LABELS + ") "
+    "WHERE classified_as IS NOT NULL), "
+    "sl AS (SELECT s.*, l.label FROM subj s JOIN lab l USING (ddid)), "
+    "rep AS (SELECT k, ddid, state FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY ddid, line_id) "
+    "AS rn FROM sl) WHERE rn = 1), "
+    "agg AS (SELECT * FROM (SELECT k, string_agg(DISTINCT label, ';' ORDER BY label) AS classification "
+    "FROM sl GROUP BY k) JOIN rep USING (k)), "
+    "u AS (" + ENRICH_URAT + ") "
+    "SELECT src.designation, classification, agg.ddid, agg.state, w1mpro, w4mpro, u.Vmag "
+    "FROM src JOIN agg ON agg.k = rtrim(lower(src.designation), ' ') "
+    "LEFT JOIN u ON u.designation = src.designation"
+)
+
 SOURCE_LABEL_SUMMARY = (
     "WITH src AS (" + _SOURCES + "), "
     "r AS (SELECT DISTINCT s.wise_id AS designation, s.ddid, l.vote_id, l.classified_as AS label "
@@ -356,6 +372,137 @@ DEDUPE_STAGED_CATALOG = (
     "SELECT * FROM g WHERE group_size > 1"
 )
 
+_PAYLOADS = {
+    "hip": ("stage_hip", ["Plx", "pmDE", "pmRA", "e_pmRA", "e_pmDE", "Hpmag", "e_Hpmag"]),
+    "urat": ("stage_urat", _URAT_PAYLOAD),
+    "ais": ("stage_ais", ["FUV", "NUV", "e_FUV", "e_NUV"]),
+    "hip_main": ("stage_hip_main", ["BTmag", "VTmag", "e_BTmag", "e_VTmag"]),
+    "iphas": ("stage_iphas", ["r", "rErr", "i", "iErr", "ha", "haErr"]),
+}
+
+
+def _pairs(catalog: str) -> str:
+    table, _ = _PAYLOADS[catalog]
+    return _URAT_PAIRS.replace("JOIN stage_urat c", f"JOIN {table} c")
+
+
+def _best(catalog: str) -> str:
+    _, payload = _PAYLOADS[catalog]
+    tie = ", ".join(f"CASE WHEN {c} IS NULL OR {_isnan(c)} THEN 1 ELSE 0 END, "
+                    f"CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END" for c in payload)
+    return ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY sep, " + tie
+            + ", row_id) AS rn, count(*) OVER (PARTITION BY id) AS n_matches FROM (" + _pairs(catalog)
+            + ")) WHERE rn = 1")
+
+
+def enrich_sql(catalog: str) -> str:
+    _, payload = _PAYLOADS[catalog]
+    return ("SELECT designation, " + ", ".join(f"{_dbl(c)} AS {c}" for c in payload)
+            + " FROM (" + _best(catalog) + ")")
+
+
+_STATUS = (
+    "SELECT s.id, s.designation, k.catalog, CASE WHEN s.ra IS NULL OR s.dec IS NULL THEN 'no_position' "
+    "WHEN coalesce(n.n, 0) > 0 THEN 'matched' ELSE 'no_data' END AS status, "
+    "CASE WHEN s.ra IS NULL OR s.dec IS NULL THEN 0 ELSE coalesce(n.n, 0) END AS n_candidates "
+    "FROM (" + _SOURCES + ") s CROSS JOIN (VALUES ('hip'), ('urat'), ('ais'), ('hip_main'), ('iphas')) k(catalog) "
+    "LEFT JOIN (" + " UNION ALL ".join(
+        f"SELECT id, '{c}' AS catalog, count(*) AS n FROM ({_pairs(c)}) GROUP BY id" for c in _PAYLOADS)
+    + ") n ON n.id = s.id AND n.catalog = k.catalog"
+)
+
+MATCH_STATUS = "SELECT designation, catalog, status, n_candidates FROM (" + _STATUS + ")"
+
+MATCH_RATE_BY_LATITUDE = (
+    "SELECT catalog, CAST(10 * floor(CAST(s.glat AS DOUBLE) / 10) AS INTEGER) AS lo, count(*) AS n_sources, "
+    "count(*) FILTER (WHERE status = 'matched') AS n_matched, "
+    "count(*) FILTER (WHERE status = 'matched') / count(*) AS rate "
+    "FROM (" + _STATUS + ") st JOIN (" + _SOURCES + ") s USING (id) "
+    "WHERE s.glat IS NOT NULL AND status <> 'no_position' GROUP BY 1, 2"
+)
+
+ENRICH_ALL = (
+    "SELECT catalog, count(*) FILTER (WHERE status <> 'no_position') AS sources, "
+    "count(*) FILTER (WHERE status = 'matched') AS matched, "
+    "count(*) FILTER (WHERE status = 'no_data') AS no_data FROM (" + _STATUS + ") GROUP BY 1"
+)
+
+MULTI_CATALOG_SED = (
+    "SELECT s.designation, s.w1mpro, s.w4mpro, s.k_m_2mass, h.Plx, h.Hpmag, u.Bmag, u.Vmag, u.gmag, "
+    "u.rmag, u.imag, a.FUV, a.NUV, m.BTmag, m.VTmag, i.r, i.i, i.ha, "
+    "CAST((h.designation IS NOT NULL)::INT + (u.designation IS NOT NULL)::INT + "
+    "(a.designation IS NOT NULL)::INT + (m.designation IS NOT NULL)::INT + "
+    "(i.designation IS NOT NULL)::INT AS INTEGER) AS n_catalogs "
+    "FROM (" + _SOURCES + ") s "
+    "LEFT JOIN (" + enrich_sql("hip") + ") h USING (designation) "
+    "LEFT JOIN (" + enrich_sql("urat") + ") u USING (designation) "
+    "LEFT JOIN (" + enrich_sql("ais") + ") a USING (designation) "
+    "LEFT JOIN (" + enrich_sql("hip_main") + ") m USING (designation) "
+    "LEFT JOIN (" + enrich_sql("iphas") + ") i USING (designation)"
+)
+
+HIGH_PROPER_MOTION_SOURCES = (
+    "SELECT designation, pmRA, pmDE, sqrt(pmRA ^ 2 + pmDE ^ 2) AS pm_total FROM (" + enrich_sql("urat")
+    + ") WHERE pmRA IS NOT NULL AND pmDE IS NOT NULL AND sqrt(pmRA ^ 2 + pmDE ^ 2) > 25"
+)
+
+SOURCES_PER_LATITUDE_BAND = (
+    "SELECT CAST(least(5 * floor(CAST(glat AS DOUBLE) / 5), 85) AS INTEGER) AS lo, count(*) AS n_sources, "
+    "count(*) FILTER (WHERE designation IN (SELECT designation FROM (" + SELECT_EXCESS_CANDIDATES + "))) "
+    "AS n_excess FROM (" + _SOURCES + ") WHERE glat IS NOT NULL GROUP BY 1"
+)
+
+ORPHAN_SUBJECTS = (
+    "WITH s AS (" + INGEST_SUBJECTS + "), src AS (" + _SOURCES + "), "
+    "excl AS (SELECT designation FROM (" + _FIRST + ") WHERE designation IN "
+    "(SELECT designation FROM (" + EXCLUSION_NAMES + "))) "
+    "SELECT line_id, ddid, wise_id, CASE WHEN wise_id IN (SELECT designation FROM excl) "
+    "THEN 'excluded' ELSE 'unknown' END AS status FROM s "
+    "WHERE wise_id IS NOT NULL AND wise_id NOT IN (SELECT designation FROM src)"
+)
+
+_THUMB = ("CASE WHEN {x} IS NULL THEN NULL WHEN starts_with(" + strip("{x}") + ", 'http') THEN "
+          "'<a href=\"' || {e} || '\" target=\"_blank\"><img width=\"100\" src=\"' || {e} || '\"></a>' "
+          "ELSE {r} END")
+
+
+def _escape(x: str) -> str:
+    return (f"replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;')")
+
+
+def thumbnail_sql(x: str) -> str:
+    return _THUMB.replace("{e}", _escape(strip(x))).replace("{r}", _escape(x)).replace("{x}", x)
+
+
+SUBJECT_THUMBNAILS = (
+    "SELECT line_id, ddid, " + thumbnail_sql("im_2massj") + " AS j_html, "
+    + thumbnail_sql("im_2massk") + " AS k_html FROM (" + INGEST_SUBJECTS + ")"
+)
+
+SUBJECT_FIRST_VOTE_LATENCY = (
+    "WITH c AS (SELECT json_extract_string(j, '$._id.\"$oid\"') AS ddid, "
+    "min(TRY_CAST(json_extract_string(j, '$.created_at.\"$date\"') AS TIMESTAMP)) AS created "
+    "FROM (" + _SUBJECT_REASON + ") WHERE reason IS NULL GROUP BY 1), "
+    "v AS (SELECT vote_id, ddid, min(created_at) AS t FROM (" + _VALID_VOTES + ") "
+    "WHERE vote_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY ddid ORDER BY t, vote_id) AS rn FROM v) "
+    "SELECT ddid, count(*) AS n_votes, "
+    "(epoch_us(min(t)) - epoch_us(any_value(created))) / 3600000000.0 AS hours_to_first, "
+    "(epoch_us(max(CASE WHEN rn = 10 THEN t END)) - epoch_us(any_value(created))) / 3600000000.0 AS hours_to_tenth "
+    "FROM r JOIN c USING (ddid) WHERE created IS NOT NULL GROUP BY ddid"
+)
+
+NEAREST_NEIGHBOR_SOURCES = (
+    "WITH s AS (SELECT id, designation, CAST(ra AS DOUBLE) AS ra, CAST(dec AS DOUBLE) AS dec FROM ("
+    + _SOURCES + ") WHERE ra IS NOT NULL AND dec IS NOT NULL), "
+    "p AS (SELECT a.designation, b.designation AS neighbor, 2 * asin(least(1, sqrt(pow(sin(radians(b.dec - a.dec) / 2), 2) "
+    "+ cos(radians(a.dec)) * cos(radians(b.dec)) * pow(sin(radians(b.ra - a.ra) / 2), 2)))) * 206264.80624709636 AS sep "
+    "FROM s a JOIN s b ON a.id <> b.id AND abs(a.dec - b.dec) <= 0.084) "
+    "SELECT designation, arg_min(neighbor, (sep, neighbor)) AS neighbor, round(min(sep), 6) AS sep_arcsec, "
+    "count(*) AS n_within FROM p WHERE sep <= 300 GROUP BY 1"
+)
+
 CANDIDATE_VOTE_SUMMARY = (
     "WITH c AS (" + SELECT_EXCESS_CANDIDATES + "), "
     "cons AS (" + SUBJECT_CONSENSUS + "), "
@@ -404,4 +551,19 @@ ORACLES = {
     "source_label_summary": SOURCE_LABEL_SUMMARY,
     "dedupe_staged_catalog": DEDUPE_STAGED_CATALOG,
     "candidate_vote_summary": CANDIDATE_VOTE_SUMMARY,
+    "enrich_hip": enrich_sql("hip"),
+    "enrich_ais": enrich_sql("ais"),
+    "enrich_hip_main": enrich_sql("hip_main"),
+    "enrich_iphas": enrich_sql("iphas"),
+    "match_status": MATCH_STATUS,
+    "match_rate_by_latitude": MATCH_RATE_BY_LATITUDE,
+    "enrich_all": ENRICH_ALL,
+    "multi_catalog_sed": MULTI_CATALOG_SED,
+    "high_proper_motion_sources": HIGH_PROPER_MOTION_SOURCES,
+    "sources_per_latitude_band": SOURCES_PER_LATITUDE_BAND,
+    "orphan_subjects": ORPHAN_SUBJECTS,
+    "subject_thumbnails": SUBJECT_THUMBNAILS,
+    "subject_first_vote_latency": SUBJECT_FIRST_VOTE_LATENCY,
+    "nearest_neighbor_sources": NEAREST_NEIGHBOR_SOURCES,
+    "composite_report_case_insensitive": COMPOSITE_REPORT_CASE_INSENSITIVE,
 }
