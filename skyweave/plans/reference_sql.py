@@ -503,6 +503,16 @@ NEAREST_NEIGHBOR_SOURCES = (
     "count(*) AS n_within FROM p WHERE sep <= 300 GROUP BY 1"
 )
 
+LABEL_COLOR_PROFILE = (
+    "WITH cons AS (" + SUBJECT_CONSENSUS + "), "
+    "p AS (SELECT DISTINCT s.ddid, s.wise_id AS designation FROM (" + INGEST_SUBJECTS + ") s "
+    "WHERE s.wise_id IS NOT NULL), "
+    "j AS (SELECT cons.label, p.ddid, p.designation, src.w1mpro - src.w4mpro AS c FROM p "
+    "JOIN cons USING (ddid) JOIN (" + _SOURCES + ") src USING (designation)) "
+    "SELECT label, count(*) AS n_pairs, count(DISTINCT designation) AS n_sources, avg(c) AS mean_w1_w4, "
+    "median(c) AS median_w1_w4 FROM j GROUP BY label"
+)
+
 CANDIDATE_VOTE_SUMMARY = (
     "WITH c AS (" + SELECT_EXCESS_CANDIDATES + "), "
     "cons AS (" + SUBJECT_CONSENSUS + "), "
@@ -515,6 +525,17 @@ CANDIDATE_VOTE_SUMMARY = (
     "WHERE c.designation IN (SELECT designation FROM (" + _SOURCES + "))"
 )
 
+SOURCES = _SOURCES
+FIRST_LINES = _FIRST
+POSITION_COLUMNS = _POS
+PHOTOMETRY_COLUMNS = _PHOT
+
+
+def pairs_sql(catalog: str, sources: str = _SOURCES) -> str:
+    """Source/catalog pairs within one arcsecond, for any source query."""
+    return _pairs(catalog).replace("FROM (" + _SOURCES + ") s", "FROM (" + sources + ") s")
+
+
 ORACLES = {
     "build_source_catalog": BUILD_SOURCE_CATALOG,
     "clean_source_rows": CLEAN_SOURCE_ROWS,
@@ -566,4 +587,5 @@ ORACLES = {
     "subject_first_vote_latency": SUBJECT_FIRST_VOTE_LATENCY,
     "nearest_neighbor_sources": NEAREST_NEIGHBOR_SOURCES,
     "composite_report_case_insensitive": COMPOSITE_REPORT_CASE_INSENSITIVE,
+    "label_color_profile": LABEL_COLOR_PROFILE,
 }
