@@ -99,42 +99,20 @@ def clean_payload(df: DataFrame, payload: list[str]) -> DataFrame:
                        for c in df.columns])
 
 
-def candidate_counts(sources: DataFrame, catalog: DataFrame, radius_arcsec: float = 1.0,
-                     source_id: str = "id", catalog_id: str = "row_id",
-                     ra: str = "_RAJ2000", dec: str = "_DEJ2000") -> DataFrame:
-    """(source id, n_candidates) for sources with at least one candidate."""
-    s = sources.select(F.col(source_id).alias("_sid"), F.col("ra").alias("_sra"),
-                       F.col("dec").alias("_sdec"))
-    cat = catalog.select(F.col(catalog_id).alias("_cid"), F.col(ra).alias("_cra"),
-                         F.col(dec).alias("_cdec"))
-    pairs = cone_join(s, cat, radius_arcsec, "_sra", "_sdec", "_cra", "_cdec")
-    return pairs.groupBy(F.col("_sid").alias(source_id)).agg(F.count("*").alias("n_candidates"))
-
-
-def match_status(sources: DataFrame, counts: dict[str, DataFrame],
-                 resolved: dict[str, DataFrame] | None = None,
-                 source_id: str = "id") -> DataFrame:
+def match_status(sources: DataFrame, counts: DataFrame, catalogs: list[str],
+                 resolved: DataFrame | None = None, source_id: str = "id") -> DataFrame:
     """Per (source, catalog): matched, no_data, no_position or already_resolved.
 
-    ``counts`` maps a catalog name to its :func:`candidate_counts`;
-    ``resolved`` optionally maps it to the ids that were already in the
-    match table before this run.  Sources are fanned out to the catalogs
-    with an exploded literal list, not a join.
+    ``counts`` holds (id, catalog, n_candidates) for sources with at least
+    one candidate; ``resolved`` optionally holds (id, catalog) pairs that
+    were already in a match table before this run.  Sources are fanned out
+    to the catalogs with an exploded literal list, not a join.
     """
-    names = list(counts)
-    tagged = None
-    for name, cnt in counts.items():
-        t = cnt.select(source_id, F.lit(name).alias("catalog"), "n_candidates")
-        tagged = t if tagged is None else tagged.unionByName(t)
     fan = sources.select(source_id, "designation", "ra", "dec",
-                         F.explode(F.array(*[F.lit(n) for n in names])).alias("catalog"))
-    out = fan.join(tagged, [source_id, "catalog"], "left")
-    if resolved:
-        done = None
-        for name, ids in resolved.items():
-            t = ids.select(F.col(source_id), F.lit(name).alias("catalog"),
-                           F.lit(True).alias("_done")).distinct()
-            done = t if done is None else done.unionByName(t)
+                         F.explode(F.array(*[F.lit(n) for n in catalogs])).alias("catalog"))
+    out = fan.join(counts.select(source_id, "catalog", "n_candidates"), [source_id, "catalog"], "left")
+    if resolved is not None:
+        done = resolved.select(source_id, "catalog").distinct().withColumn("_done", F.lit(True))
         out = out.join(done, [source_id, "catalog"], "left")
     else:
         out = out.withColumn("_done", F.lit(None).cast("boolean"))
@@ -146,3 +124,41 @@ def match_status(sources: DataFrame, counts: dict[str, DataFrame],
                .otherwise("no_data"))
     return out.select(source_id, "designation", "catalog", status.alias("status"),
                       F.when(no_pos, F.lit(0).cast("long")).otherwise(n).alias("n_candidates"))
+
+
+def tagged_catalogs(catalogs: dict, ra: str = "_RAJ2000", dec: str = "_DEJ2000") -> DataFrame:
+    """Union of several staged catalogs as (catalog, row_id, ra, dec, payload).
+
+    ``catalogs`` maps a name to (DataFrame, payload column list); payloads
+    of different lengths travel as one array of doubles in payload order.
+    """
+    out = None
+    for name, (df, payload) in catalogs.items():
+        t = df.select(F.lit(name).alias("_cat"), F.col("row_id").alias("_rid"),
+                      F.col(ra).alias("_cra"), F.col(dec).alias("_cdec"),
+                      F.array(*[F.col(c).cast("double") for c in payload]).alias("_payload"))
+        out = t if out is None else out.unionByName(t)
+    return out
+
+
+def nearest_per_catalog(sources: DataFrame, catalogs: DataFrame, radius_arcsec: float = 1.0,
+                        done: DataFrame | None = None) -> DataFrame:
+    """Nearest row of every catalog for every source, in one cone join.
+
+    ``sources`` has (_sid, _sdes, _sra, _sdec); ``catalogs`` comes from
+    :func:`tagged_catalogs`; ``done`` optionally lists (_sid, _cat) pairs to
+    skip.  Ties on separation go to the smaller payload, compared value by
+    value with NULL and NaN last, then to the smaller row id.  Returns
+    (_sid, _sdes, _cat, _rid, sep_arcsec, _payload, n_matches).
+    """
+    pairs = cone_join(sources, catalogs, radius_arcsec, "_sra", "_sdec", "_cra", "_cdec")
+    if done is not None:
+        pairs = pairs.join(done, ["_sid", "_cat"], "left_anti")
+    key = F.transform("_payload", lambda v: F.struct(
+        (v.isNull() | F.isnan(v)).alias("m"), F.when(v.isNull() | F.isnan(v), None).otherwise(v).alias("v")))
+    best = F.min(F.struct(F.col("sep_arcsec").alias("_sep"), key.alias("_k"), F.col("_rid"),
+                          F.col("_sdes"), F.col("_payload")))
+    agg = pairs.groupBy("_sid", "_cat").agg(best.alias("_b"), F.count("*").alias("n_matches"))
+    return agg.select("_sid", F.col("_b._sdes").alias("_sdes"), "_cat", F.col("_b._rid").alias("_rid"),
+                      F.col("_b._sep").alias("sep_arcsec"), F.col("_b._payload").alias("_payload"),
+                      "n_matches")

@@ -32,7 +32,8 @@ def best_match_urat(spark: SparkSession, data_dir: str) -> DataFrame:
 def _enrich(spark: SparkSession, data_dir: str, spec: CatalogSpec) -> DataFrame:
     run = CatalogRun(spark, data_dir)
     batch = run.enrich(spec)
-    status = crossmatch.match_status(run.sources, {spec.name: _counts(batch)})
+    counts = _counts(batch).withColumn("catalog", F.lit(spec.name))
+    status = crossmatch.match_status(run.sources, counts, [spec.name])
     run.warehouse.overwrite(status, f"match_status_{spec.name}")
     return run.match_rows(spec).select("designation", *spec.payload)
 
@@ -69,29 +70,43 @@ def enrich_iphas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _status_for(run: CatalogRun, specs) -> DataFrame:
-    """Match status of a fresh run: candidate counts from each catalog's
-    best-match aggregation (which counts all pairs per source)."""
-    counts = {s.name: _counts(run.best_matches(s)) for s in specs}
-    return crossmatch.match_status(run.sources, counts)
+    """Match status of a fresh run: candidate counts per source and catalog
+    from one cone join against all catalogs."""
+    from skyweave.operators.crossmatch import nearest_per_catalog, tagged_catalogs
+    positions = run.positioned_sources().select(
+        F.col("id").alias("_sid"), F.col("designation").alias("_sdes"),
+        F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
+    cats = tagged_catalogs({s.name: (run.staged(s), list(s.payload)) for s in specs})
+    best = nearest_per_catalog(positions, cats, specs[0].radius_arcsec)
+    counts = best.select(F.col("_sid").alias("id"), F.col("_cat").alias("catalog"),
+                         F.col("n_matches").alias("n_candidates"))
+    return crossmatch.match_status(run.sources, counts, [s.name for s in specs])
 
 
 def run_enrichments(run: CatalogRun, specs=CATALOGS) -> tuple[DataFrame, DataFrame]:
     """Run every enrichment into its match table; return (summary, status).
 
+    Source positions are read once and all catalogs share one cone join.
     Each catalog skips the sources its table already holds and appends only
     new matches, so after a stop the same call resumes without duplicates.
     Sources already in a table before this run are reported as
     'already_resolved'.
     """
-    counts, resolved = {}, {}
+    before = None
     for spec in specs:
         run.warehouse.create_if_absent(spec.match_table, spec.match_schema())
-        before = run.warehouse.read(spec.match_table, spec.match_schema()).select(
-            F.col("file_id").alias("id")).distinct()
-        resolved[spec.name] = run.warehouse.overwrite(before, f"_resolved_{spec.name}")
-        counts[spec.name] = _counts(run.enrich(spec))
+        t = run.warehouse.read(spec.match_table, spec.match_schema()).select(
+            F.col("file_id").alias("id"), F.lit(spec.name).alias("catalog"))
+        before = t if before is None else before.unionByName(t)
+    resolved = run.warehouse.overwrite(before.distinct(), "_resolved")
+    batches = run.enrich_many(list(specs))
+    counts = None
+    for name, b in batches.items():
+        c = _counts(b).withColumn("catalog", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
     status = run.warehouse.overwrite(
-        crossmatch.match_status(run.sources, counts, resolved), "match_status")
+        crossmatch.match_status(run.sources, counts, [s.name for s in specs], resolved),
+        "match_status")
     ids = run.positioned_sources().select(F.col("id").alias("file_id"))
     tagged = None
     for spec in specs:
@@ -131,8 +146,8 @@ def multi_catalog_sed(spark: SparkSession, data_dir: str) -> DataFrame:
               "ais": ["FUV", "NUV"], "hip_main": ["BTmag", "VTmag"], "iphas": ["r", "i", "ha"]}
     out = run.sources.select("id", "designation", "w1mpro", "w4mpro", "k_m_2mass")
     flags = []
+    run.enrich_many(list(CATALOGS))
     for spec in CATALOGS:
-        run.enrich(spec)
         m = (run.warehouse.read(spec.match_table, spec.match_schema())
              .select(F.col("file_id").alias("id"), *wanted[spec.name],
                      F.lit(1).alias(f"_has_{spec.name}")))

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.functions.cleaning import ntz_as_instant
+from skyweave.functions.cleaning import clean_double, ntz_as_instant
 from skyweave.operators.crossmatch import clean_payload, cone_join, nearest_match
 from skyweave.operators.keys import assign_ids, release, unresolved_sources
 from skyweave.plans.catalog import build_source_catalog, source_rows
@@ -150,6 +150,42 @@ class CatalogRun:
         wh.append(batch.select(*schema.fieldNames()), spec.match_table)
         return batch
 
+    def enrich_many(self, specs) -> dict[str, DataFrame]:
+        """Enrich several catalogs at once: source positions are read once
+        and all catalogs go through a single cone join.
+
+        Sources already in a catalog's match table are skipped for that
+        catalog.  New matches are written as one batch table partitioned by
+        catalog, then appended to each match table.  Returns, per catalog,
+        that catalog's batch (file_id, designation, payload, n_matches).
+        """
+        from skyweave.operators.crossmatch import nearest_per_catalog, tagged_catalogs
+        wh = self.warehouse
+        done = None
+        for spec in specs:
+            wh.create_if_absent(spec.match_table, spec.match_schema())
+            t = wh.read(spec.match_table, spec.match_schema()).select(
+                F.col("file_id").alias("_sid"), F.lit(spec.name).alias("_cat"))
+            done = t if done is None else done.unionByName(t)
+        positions = self.positioned_sources().select(
+            F.col("id").alias("_sid"), F.col("designation").alias("_sdes"),
+            F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
+        cats = tagged_catalogs({s.name: (self.staged(s), list(s.payload)) for s in specs})
+        best = nearest_per_catalog(positions, cats, specs[0].radius_arcsec, done.distinct())
+        batch = wh.overwrite_partitioned(
+            best.select(F.col("_sid").alias("file_id"), F.col("_sdes").alias("designation"),
+                        "_payload", "n_matches", F.col("_cat").alias("catalog")),
+            "_batch_all", "catalog")
+        out = {}
+        for spec in specs:
+            part = batch.where(F.col("catalog") == spec.name)
+            rows = part.select(*[clean_double(F.col("_payload")[i]).alias(c)
+                                 for i, c in enumerate(spec.payload)],
+                               "file_id", "designation", "n_matches")
+            wh.append(rows.select(*spec.match_schema().fieldNames()), spec.match_table)
+            out[spec.name] = rows
+        return out
+
     def match_rows(self, spec: CatalogSpec | str) -> DataFrame:
         """The stored match table joined to designations."""
         spec = CATALOGS_BY_NAME[spec] if isinstance(spec, str) else spec

@@ -72,6 +72,15 @@ class Warehouse:
         self.append(rows, name)
         return self.read(name)
 
+    def overwrite_partitioned(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """Write a table split into one folder per value of ``column``, so
+        readers of one value scan only its folder."""
+        df.write.mode("overwrite").partitionBy(column).parquet(self.path(name))
+        # With an explicit schema an empty result (no partition folders) reads back empty.
+        fields = [f for f in df.schema.fields if f.name != column] + \
+                 [f for f in df.schema.fields if f.name == column]
+        return self.read(name, T.StructType(fields))
+
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)

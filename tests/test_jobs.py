@@ -71,3 +71,21 @@ def test_quantiles_rank_error(spark, small):
         hi = sum(v <= r["value"] for v in vals)
         target = r["p"] * n
         assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_enrichment_resumes_and_reruns_without_duplicates(spark, small):
+    from skyweave.plans.run import CatalogRun
+    from skyweave.schemas import CATALOGS, HIP, URAT
+    run = CatalogRun(spark, small)
+    run.enrich(URAT)                      # a run that stopped after one catalog
+    first, _ = match_jobs.run_enrichments(run)
+    second, status = match_jobs.run_enrichments(run)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    fresh = CatalogRun(spark, small)
+    for spec in CATALOGS:
+        stored = run.warehouse.read(spec.match_table, spec.match_schema())
+        assert stored.count() == stored.select("file_id").distinct().count()
+        want = fresh.best_matches(spec).count()
+        assert stored.count() == want
+    resolved = status.where(F.col("status") == "already_resolved").count()
+    assert resolved == sum(r["matched"] for r in second.collect())
