@@ -47,10 +47,13 @@ def exclusion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog holds them."""
     run = CatalogRun(spark, data_dir)
     names = name_lists.exclusion_names(run.raw("exclusion_lines"))
-    catalog = (run.raw("wise_sources").select(strip_ws("designation").alias("designation"))
-               .distinct().withColumn("in_catalog", F.lit(True)))
     per_name = names.groupBy("designation").agg(
         F.count_distinct("file_name").alias("n_files"), F.count("*").alias("n_lines"))
+    # Probe the catalog with the (small) list of names: a semi join streams
+    # the catalog once instead of de-duplicating all of its names.
+    catalog = (run.raw("wise_sources").select(strip_ws("designation").alias("designation"))
+               .join(per_name.select("designation"), "designation", "left_semi")
+               .distinct().withColumn("in_catalog", F.lit(True)))
     return (per_name.join(catalog, "designation", "left")
             .select("designation", "n_files", "n_lines",
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.cleaning import ntz_as_instant
 from skyweave.operators import sketches, votes as vo
-from skyweave.plans.catalog import unique_sources
+from skyweave.sources.catalog_lines import clean_source_rows
 from skyweave.plans.run import CatalogRun
 from skyweave.sources.documents import parse_vote_docs
 from skyweave.sources.name_lists import exclusion_names
@@ -32,7 +32,10 @@ def orphan_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects naming no stored source: excluded sources versus unknown names."""
     run = CatalogRun(spark, data_dir)
     names = exclusion_names(run.raw("exclusion_lines")).select("designation").distinct()
-    excluded = unique_sources(run.catalog_lines()).select("designation").join(names, "designation", "left_semi")
+    # Names on the lists that some cleaned catalog line carries.
+    cleaned = clean_source_rows(run.raw("wise_sources").select("designation"))
+    excluded = (cleaned.where(F.col("designation").isNotNull()).select("designation")
+                .join(names, "designation", "left_semi").distinct())
     return vo.orphan_subjects(run.subjects, run.sources, excluded)
 
 
