@@ -31,8 +31,18 @@ LABEL_KEY = "classified_as"
 
 
 def _parse(docs: DataFrame, schema: str, doc_col: str) -> DataFrame:
-    return docs.withColumn("_keys", F.json_object_keys(doc_col)) \
-               .withColumn("_j", F.from_json(F.col(doc_col), schema))
+    """Parse each document once into ``_keys`` (top-level keys, NULL unless
+    the line is one JSON object) and ``_j`` (the declared fields).
+
+    The parse is produced by a one-row generator.  As a plain column,
+    Catalyst would push the validity filter below it and split ``from_json``
+    into one pruned parse per field used, reading each document several
+    times; a generator's output cannot be pushed through, so it is parsed
+    exactly once.
+    """
+    parsed = F.struct(F.json_object_keys(doc_col).alias("_keys"),
+                      F.from_json(F.col(doc_col), schema).alias("_j"))
+    return docs.select("*", F.inline(F.array(parsed)))
 
 
 def parse_subject_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
