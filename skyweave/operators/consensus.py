@@ -38,4 +38,6 @@ def weighted_consensus(evidence: DataFrame, rounds: int = 10) -> DataFrame:
                    .agg(F.count("*").alias("_t"),
                         F.sum((F.col("label") == F.col("_c")).cast("long")).alias("_a")))
         weights = agree.select("user_name", ((F.col("_a") + 1.0) / (F.col("_t") + 2.0)).alias("w")).checkpoint()
-    return result.checkpoint()
+    final = result.checkpoint()
+    ev.unpersist()
+    return final
