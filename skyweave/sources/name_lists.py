@@ -26,16 +26,19 @@ def exclusion_names(lines: DataFrame, prefix: str = LIST_PREFIX) -> DataFrame:
 
 
 def read_name_files(spark, pattern: str) -> DataFrame:
-    """Read list files as (file_name, line_no, text) rows.
+    """Read list files as (file_name, line_no, text) rows, one per line.
 
-    Line numbers come from the row index inside each text file, so they are
-    exact however the files are split into tasks.
+    Each list file is read whole and split on LF, so line numbers are exact
+    whatever the file's size or split; list files are small tables of
+    names.  A trailing CR stays part of its line.
     """
-    df = spark.read.option("wholetext", False).text(pattern)
-    return df.select(
+    files = spark.read.text(pattern, wholetext=True)
+    # A final LF ends the last line rather than starting an empty one.
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    lines = files.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        (F.col("_metadata.row_index") + 1).alias("line_no"),
-        F.col("value").alias("text"))
+        F.posexplode(F.split(body, "\n")).alias("_i", "text"))
+    return lines.select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "text")
 
 
 def exclusion_list_audit(lines: DataFrame, prefix: str = LIST_PREFIX) -> DataFrame:

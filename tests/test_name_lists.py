@@ -29,3 +29,17 @@ def test_audit_compares_declared_rows(spark):
         ("-25to-20", 3, 3, 2, True)
     other = got["remove_other.tbl"]
     assert other["band"] is None and other["declared"] is None and other["ok"] is False
+
+
+def test_read_name_files_numbers_lines_exactly(spark, scratch):
+    import os
+    # A made-up list file with a CR-padded name and a blank last line.
+    text = "\\RowsRetrieved = 2\n|  designation|\n  J010203.04+050607.8\r\n  J111213.14-151617.8\n\n"
+    with open(os.path.join(scratch, "remove_glat+15to+20_000.tbl"), "w", newline="") as f:
+        f.write(text)
+    from skyweave.sources.name_lists import read_name_files
+    rows = sorted((r["line_no"], r["text"]) for r in read_name_files(spark, f"{scratch}/*.tbl").collect())
+    assert rows == [(1, "\\RowsRetrieved = 2"), (2, "|  designation|"),
+                    (3, "  J010203.04+050607.8\r"), (4, "  J111213.14-151617.8"), (5, "")]
+    names = exclusion_names(read_name_files(spark, f"{scratch}/*.tbl"))
+    assert sorted(r["designation"] for r in names.collect()) == ["J010203.04+050607.8", "J111213.14-151617.8"]
