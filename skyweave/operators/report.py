@@ -49,10 +49,13 @@ def source_votes(subjects: DataFrame, labels: DataFrame, fold: bool = False) ->
         (_fold(name) if fold else name).alias("_name"), "ddid", "line_id", "state",
         "im_2massj", "im_2massk")
     rep = F.min(F.struct("ddid", "line_id", "state", "im_2massj", "im_2massk"))
+    # One row per subject line and label; collect_set then keeps only the
+    # distinct labels, combined map-side, so even a source with very many
+    # subject lines holds no more than its distinct labels in memory.
     per_name = (subj.join(sets, "ddid")
+                    .select("*", F.explode("_labels").alias("_label"))
                     .groupBy("_name")
-                    .agg(F.array_distinct(F.flatten(F.collect_list("_labels"))).alias("_labels"),
-                         rep.alias("_rep")))
+                    .agg(F.collect_set("_label").alias("_labels"), rep.alias("_rep")))
     return per_name.select(
         "_name",
         F.array_join(F.array_sort("_labels"), LABEL_SEPARATOR).alias("classification"),
