@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.operators import photometry, selection
-from skyweave.plans.catalog import unique_sources
 from skyweave.plans.run import CatalogRun
 from skyweave.sources.catalog_lines import clean_source_rows, first_row_per_key
 from skyweave.schemas import CLEAN_LINE_SCHEMA

@@ -1,7 +1,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from skyweave.operators.crossmatch import cone_join, nearest_match
 

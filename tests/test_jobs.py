@@ -75,7 +75,7 @@ def test_quantiles_rank_error(spark, small):
 
 def test_enrichment_resumes_and_reruns_without_duplicates(spark, small):
     from skyweave.plans.run import CatalogRun
-    from skyweave.schemas import CATALOGS, HIP, URAT
+    from skyweave.schemas import CATALOGS, URAT
     run = CatalogRun(spark, small)
     run.enrich(URAT)                      # a run that stopped after one catalog
     first, _ = match_jobs.run_enrichments(run)
