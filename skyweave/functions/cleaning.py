@@ -79,5 +79,11 @@ def ntz_as_instant(col) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(col)))
 
 
+def utc_date(col) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(col)) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def _col(col) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.functions.cleaning import strip_ws
+from skyweave.functions.cleaning import strip_ws, utc_date
 from skyweave.operators.keys import assign_ids
 from skyweave.sources.documents import label_count
 
@@ -96,7 +96,7 @@ def top_voters(activity: DataFrame, k: int = 100) -> DataFrame:
 
 def daily_vote_counts(votes: DataFrame) -> DataFrame:
     v = votes.where(F.col("created_at").isNotNull())
-    return v.groupBy(F.to_date("created_at").alias("day")).agg(
+    return v.groupBy(utc_date("created_at").alias("day")).agg(
         F.count_distinct("vote_id").alias("n_votes"),
         F.count_distinct("user_name").alias("n_users"),
         F.sum(label_count(F.col("_annotations"))).cast("long").alias("n_labels"))
