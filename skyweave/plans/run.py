@@ -85,14 +85,15 @@ class CatalogRun:
             raise RejectedLinesError(f"{stored.count()} lines rejected; see {self.warehouse.path(name)}")
 
     def store_subjects(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
-        """Quarantine unreadable subject lines, then load the rest with ids."""
+        """Quarantine unreadable subject lines, then load the rest.
+
+        A subject row is one dump line, so the line's own unique id serves
+        as the row id and no numbering pass is needed.
+        """
         docs = self.raw("subject_docs").select("line_id", "doc")
         self._quarantine(subject_rejects(docs), "subject_rejects", strict)
-        cached: list = []
-        rows = assign_ids(self.subjects, ["line_id"], persisted=cached)
-        stored = self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
-        release(cached)
-        return stored
+        rows = self.subjects.withColumn("id", F.col("line_id"))
+        return self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
 
     def store_classifications(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
         """Quarantine unreadable vote lines, then load the label rows with ids."""
