@@ -89,3 +89,20 @@ def test_enrichment_resumes_and_reruns_without_duplicates(spark, small):
         assert stored.count() == want
     resolved = status.where(F.col("status") == "already_resolved").count()
     assert resolved == sum(r["matched"] for r in second.collect())
+
+
+@pytest.mark.parametrize("job_name", ["build_source_catalog", "composite_report", "cone_join_pairs"])
+def test_results_do_not_depend_on_partition_count(spark, small, job_name):
+    from skyweave.plans import catalog_jobs, report_jobs
+    job = {"build_source_catalog": catalog_jobs.build_source_catalog,
+           "composite_report": report_jobs.composite_report,
+           "cone_join_pairs": match_jobs.cone_join_pairs}[job_name]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(tuple(r) for r in job(spark, small).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
