@@ -49,3 +49,20 @@ def test_thumbnail_escapes_and_strips(spark):
     assert got[0] == f'<a href="{url}" target="_blank"><img width="100" src="{url}"></a>'
     assert got[1] == "ftp://x&lt;y&gt;"
     assert got[2] is None
+
+
+def test_case_insensitive_report_folds_case_and_trailing_spaces_only(spark):
+    src = _sources(spark, ["JA", "JB"])
+    subjects = spark.createDataFrame(
+        [(1, "s1", "ja  ", "active", None, None), (2, "s2", " JB", "active", None, None),
+         (3, "s3", "JB", "complete", None, None)],
+        "line_id long, ddid string, wise_id string, state string, im_2massj string, im_2massk string")
+    labels = spark.createDataFrame(
+        [("s1", "Good "), ("s1", "good"), ("s1", " good"), ("s2", "oval"), ("s3", "OVAL")],
+        "ddid string, classified_as string")
+    urat = spark.createDataFrame([], "id long, file_id long, pmRA double, pmDE double, Bmag double, "
+                                     "Vmag double, rmag double, imag double, gmag double")
+    got = {r["designation"]: r for r in composite_report(src, subjects, labels, urat, fold=True).collect()}
+    assert got["JA"]["classification"] == " good;good" and got["JA"]["ddid"] == "s1"
+    # A leading space still matters, so " JB" names no source.
+    assert got["JB"]["classification"] == "oval" and got["JB"]["ddid"] == "s3"
