@@ -106,3 +106,17 @@ def test_results_do_not_depend_on_partition_count(spark, small, job_name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_ingest_refuses_a_filled_table_unless_asked(spark, small):
+    from skyweave.plans.run import CatalogRun
+    from skyweave.sinks.tables import RejectedLinesError, TableNotEmptyError
+    run = CatalogRun(spark, small)
+    n = run.store_subjects().count()
+    with pytest.raises(TableNotEmptyError):
+        run.store_subjects()
+    assert run.store_subjects(allow_append=True).count() == 2 * n
+    rejects = run.warehouse.read("subject_rejects").count()
+    if rejects:
+        with pytest.raises(RejectedLinesError):
+            CatalogRun(spark, small).store_subjects(strict=True)
