@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.operators.crossmatch import cone_join
+from skyweave.session import checkpoint_root
 
 SEP_DIGITS = 6
 
@@ -31,36 +32,37 @@ def nearest_neighbors(sources: DataFrame, radius_arcsec: float = 300.0) -> DataF
                     F.round("_n.sep_arcsec", SEP_DIGITS).alias("sep_arcsec"), "n_within")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
-    ``edges`` has columns (a, b).  Each round takes the minimum label over
-    each vertex's neighbours and then jumps every label to its own label
-    (pointer jumping), so long chains collapse in about log2(length)
-    rounds.  Labels are checkpointed every round to keep the lineage short
-    and survive lost executors.  Returns (vertex, label).
+    ``edges`` has columns (a, b).  Each round first points every vertex's larger
+    neighbours at its smallest neighbour, then its smaller neighbours.  The
+    edges turn into stars around the smallest vertices whatever the order of the
+    names, and the rounds end only when a round changes nothing.  Edges are
+    checkpointed every round, which keeps the lineage short and survives lost
+    executors.  Returns (vertex, label).
     """
-    spark = edges.sparkSession
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.distinct().checkpoint()
-    labels = und.groupBy(F.col("a").alias("vertex")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        hop = (und.join(labels.select(F.col("vertex").alias("b"), F.col("label").alias("lb")), "b")
-                  .groupBy(F.col("a").alias("vertex")).agg(F.min("lb").alias("lb")))
-        merged = labels.join(hop, "vertex").select(
-            "vertex", F.least("label", "lb").alias("label"))
-        jumped = (merged.alias("m")
-                  .join(merged.select(F.col("vertex").alias("label"), F.col("label").alias("ll")),
-                        "label")
-                  .select("vertex", F.least("label", "ll").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "vertex")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    checkpoint_root(edges.sparkSession)
+    stars = (edges.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("n")).distinct().checkpoint())
+    before = None
+    while (now := _fingerprint(stars)) != before:
+        before = now
+        both = stars.unionByName(stars.select(F.col("n").alias("v"), F.col("v").alias("n")))
+        least = both.groupBy("v").agg(F.min("n").alias("m")).select("v", F.least("v", "m").alias("m"))
+        large = (both.join(least, "v").where(F.col("n") > F.col("v"))
+                 .select(F.col("n").alias("v"), F.col("m").alias("n")).distinct().checkpoint())
+        least = large.groupBy("v").agg(F.min("n").alias("m"))
+        small = (large.join(least, "v").where(F.col("n") != F.col("m"))
+                 .select(F.col("n").alias("v"), F.col("m").alias("n")))
+        stars = small.unionByName(least.withColumnRenamed("m", "n")).distinct().checkpoint()
+    roots = stars.select(F.col("n").alias("vertex"), F.col("n").alias("label")).distinct()
+    return stars.select(F.col("v").alias("vertex"), F.col("n").alias("label")).unionByName(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and combined hash, which tell whether a set of edges changed."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "n"))).first())
 
 
 def friends_of_friends(sources: DataFrame, link_arcsec: float = 300.0) -> DataFrame:
