@@ -2,10 +2,10 @@
 
 1. Each text becomes its set of distinct shingles.  Texts with equal sets form
    one class; the steps below see one member of each.
-2. A sketch of 48 min-wise hashes per set finds similar texts: texts that share
-   two neighbouring hashes point at the smallest such text, and chains of them
-   form families.  Two sets at the threshold miss each other there with a chance
-   below one in ten billion.
+2. A sketch of 128 min-wise hashes per set finds similar texts: texts that share
+   one of 24 pairs of hashes point at the smallest such text, and if three fifths of
+   the two sketches agree, both belong to one family.  A pair of sets at 80 % fails
+   that test with a chance below one in ten million.
 3. A family is cut into groups of bounded size.  A group holds the union of its
    members' shingles with their members.  A text whose overlap with that union
    is too small to reach the threshold is ruled out in one comparison; the group
@@ -31,13 +31,14 @@ from skyweave.operators.neighbors import connected_components
 
 SHINGLE = 5
 BANDS = 24
-ALIKE = 16
+HASHES = 128
+ALIKE = 77
 GROUP_TEXTS = 256
 GROUP_SHINGLES = 1 << 20
 LEADERS = 16
 COLUMNS = 4096
 
-_FLIPS, _FACTORS = random_odd(2 * BANDS, 5), random_odd(2 * BANDS, 11)
+_FLIPS, _FACTORS = random_odd(HASHES, 5), random_odd(HASHES, 11)
 
 
 def shingle_sets(column: pa.Array, words: int = SHINGLE) -> list[np.ndarray]:
@@ -62,8 +63,8 @@ def shingle_sets(column: pa.Array, words: int = SHINGLE) -> list[np.ndarray]:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Two min-wise hashes of 32 bits in each of ``BANDS`` numbers."""
-    least = np.full(2 * BANDS, np.iinfo(np.uint64).max, np.uint64)
+    """Min-wise hashes of 32 bits, two in each number."""
+    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), COLUMNS):
         part = (shingles[None, at:at + COLUMNS] ^ _FLIPS[:, None]) * _FACTORS[:, None]
         np.minimum(least, part.min(axis=1), out=least)
@@ -154,14 +155,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
     found = stored(texts.mapInArrow(
         _sketches, "id long, n_shingles long, digest binary, bands array<long>"), "shingle-sketches")
-    firsts = found.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    members = found.select("id", "n_shingles", "digest").join(firsts, "digest", "left")
-    distinct = found.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    # Stored, so that Spark can split the join when one text has very many copies.
+    copied = stored(found.where("digest is not null").groupBy("digest")
+                    .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "copied-texts")
+    members = stored(found.join(copied, "digest", "left").select(
+        "id", "n_shingles", F.coalesce("first", "id").alias("first"), "bands"), "text-classes")
+    distinct = members.where("id = first and n_shingles > 0")
 
     links = _links(texts, distinct, percent)
     labels = connected_components(links).select(F.col("vertex").alias("first"), "label")
-    return members.join(labels, "first", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "first", "id").alias("component_id"))
+    return members.drop("bands").join(labels, "first", "left").select(
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "first").alias("component_id"))
 
 
 def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -198,7 +202,7 @@ def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
 def _families(distinct: DataFrame) -> DataFrame:
     """(id, family, texts, groups, group) of the texts that have similar ones."""
-    bands = distinct.select("id", F.posexplode("bands").alias("band", "value"))
+    bands = distinct.select("id", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value"))
     leaders = (bands.groupBy("band", "value").agg(F.min("id").alias("b"), F.max("id").alias("last"))
                .where("b < last").drop("last"))
     pairs = (bands.join(leaders, ["band", "value"]).where("id > b")
