@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     StringStartsWith, WriterCommitMessage)
 
-from skyweave.llm.tables import checkpoint_root
+from skyweave.llm.tables import stored
+from skyweave.session import checkpoint_root
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_length long, payload binary")
@@ -244,8 +245,9 @@ def archive_records(pages: DataFrame, id_column: str = "page_id", url_column: st
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("target_uri"), payload.alias("payload"))
     rows = rows.withColumn("payload_digest", F.sha2("payload", 256)).withColumn(
         "payload_length", F.octet_length("payload").cast("long"))
-    firsts = (rows.where(F.col("payload_length") >= LEAST_REVISITED).groupBy("payload_digest")
-              .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    # Stored, so that Spark can split the join when one payload has very many copies.
+    firsts = stored(rows.where(F.col("payload_length") >= LEAST_REVISITED).groupBy("payload_digest")
+                    .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "repeated-payloads")
     name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
     again = F.col("first") < F.col("id")
     return rows.join(firsts, "payload_digest", "left").select(
