@@ -24,10 +24,12 @@ WIDE_BITS = 10
 def _blocks(rows: DataFrame, per_block: int, name: str) -> DataFrame:
     """Pack vectors of equal length into blocks (length, block, ids, vectors)."""
     numbered = stored(rows.withColumn("place", F.monotonically_increasing_id()), name)
-    block = F.struct(F.shiftright("place", 33).alias("part"),
+    block = F.struct(F.size("vector").alias("length"), F.shiftright("place", 33).alias("part"),
                      F.floor((F.col("place") % (1 << 33)) / per_block).alias("n"))
-    return (numbered.groupBy(F.size("vector").alias("length"), block.alias("block"))
-            .agg(F.collect_list("id").alias("ids"), F.flatten(F.collect_list("vector")).alias("values")))
+    return (numbered.groupBy(block.alias("block")).agg(
+                F.first(F.size("vector")).alias("length"), F.collect_list("id").alias("ids"),
+                F.flatten(F.collect_list("vector")).alias("values"))
+            .select("length", "block", "ids", "values"))
 
 
 def _scores(row_batch: pa.RecordBatch, i: int):
@@ -60,6 +62,8 @@ def _histogram(k: int, bits: int, bounded: bool):
                 top = min(k, scores.shape[1])
                 kth = np.partition(scores, scores.shape[1] - top, axis=1)[:, scores.shape[1] - top]
                 row, column = np.nonzero((scores >> bits >= (kth >> bits)[:, None]) & (scores != lowest))
+                if not len(row):
+                    continue
                 bins = np.stack([row, scores[row, column] >> bits])
                 (row, value), counts = np.unique(bins, axis=1, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
