@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 def _consensus(evidence: DataFrame, weights: DataFrame) -> DataFrame:
     scored = (evidence.join(weights, "user_name")
                       .groupBy("ddid", "label").agg(F.sum("w").alias("score")))
-    best = F.min(F.struct((-F.col("score")).alias("_neg"), "label", "score"))
+    # Sums of equal weights may differ in their last digits by order; rounding keeps ties.
+    best = F.min(F.struct((-F.round("score", 9)).alias("_neg"), "label", "score"))
     return scored.groupBy("ddid").agg(
         best.alias("_b"), F.sum("score").alias("total_score")).select(
         "ddid", F.col("_b.label").alias("label"), F.col("_b.score").alias("score"), "total_score")

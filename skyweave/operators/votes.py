@@ -35,15 +35,15 @@ def label_counts_per_subject(labels: DataFrame) -> DataFrame:
 
 def subject_consensus(labels: DataFrame) -> DataFrame:
     """Each subject's label with the most distinct votes (ties: smallest label)."""
-    # Both branches start from the same distinct (subject, label, vote) rows,
-    # so Spark reuses that one shuffle instead of parsing the dump twice.
-    dist = (labelled(labels).where(F.col("vote_id").isNotNull())
-            .select("ddid", F.col("classified_as").alias("label"), "vote_id").distinct())
-    per_label = dist.groupBy("ddid", "label").agg(F.count("*").alias("n_votes"))
-    top = per_label.groupBy("ddid").agg(
-        F.min(F.struct((-F.col("n_votes")).alias("_neg"), "label", "n_votes")).alias("_t"))
-    voters = dist.groupBy("ddid").agg(F.count_distinct("vote_id").alias("n_labelled"))
-    return top.join(voters, "ddid").select(
+    # A vote's labels are few; its first one stands for the vote in the total, so
+    # one pass gives both counts.
+    votes = (labelled(labels).where(F.col("vote_id").isNotNull()).groupBy("ddid", "vote_id")
+             .agg(F.collect_set("classified_as").alias("_labels")))
+    per_label = (votes.select("ddid", F.posexplode("_labels").alias("_i", "label")).groupBy("ddid", "label")
+                 .agg(F.count("*").alias("n_votes"), F.count_if(F.col("_i") == 0).alias("_firsts")))
+    return per_label.groupBy("ddid").agg(
+        F.min(F.struct((-F.col("n_votes")).alias("_neg"), "label", "n_votes")).alias("_t"),
+        F.sum("_firsts").alias("n_labelled")).select(
         "ddid", F.col("_t.label").alias("label"), F.col("_t.n_votes").alias("n_votes"),
         "n_labelled", (F.col("_t.n_votes") / F.col("n_labelled")).alias("share"))
 

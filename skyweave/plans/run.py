@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.cleaning import clean_double, ntz_as_instant
 from skyweave.operators.crossmatch import clean_payload, cone_join, nearest_match
-from skyweave.operators.keys import assign_ids, release, unresolved_sources
-from skyweave.plans.catalog import build_source_catalog, source_rows
-from skyweave.schemas import (CATALOGS_BY_NAME, CLASSIFICATION_TABLE, SUBJECT_TABLE,
+from skyweave.operators.keys import release, unresolved_sources
+from skyweave.plans.catalog import SOURCE_TABLE_NAME, build_source_catalog, source_rows
+from skyweave.schemas import (CATALOGS_BY_NAME, CLASSIFICATION_TABLE, SOURCE_TABLE, SUBJECT_TABLE,
                               CatalogSpec)
 from skyweave.session import new_work_dir
 from skyweave.sinks.tables import RejectedLinesError, Warehouse
@@ -25,14 +25,29 @@ from skyweave.sources.documents import (explode_votes, flatten_subjects, subject
                                         valid_votes, vote_rejects)
 from skyweave.sources.tables import read_in_stored_order, read_table, table_path
 
+# More annotations than any line has; keeps the ids of different lines apart.
+LABELS_PER_LINE = 1 << 20
+
 
 class CatalogRun:
     """Inputs, stored tables and shared intermediate results of one run."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+        """With ``work_dir`` a stopped run over the same inputs is taken up again."""
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = Warehouse(spark, work_dir or new_work_dir(spark, "run"))
+        if work_dir:
+            self._claim(work_dir)
+
+    def _claim(self, work_dir: str) -> None:
+        """Note which inputs the folder belongs to; refuse one that belongs to others."""
+        if self.warehouse.finished("_inputs"):
+            owner = self.warehouse.read("_inputs").first()["data_dir"]
+            if owner != self.data_dir:
+                raise ValueError(f"{work_dir} holds a run over {owner}, not {self.data_dir}")
+        else:
+            self.warehouse.overwrite(self.spark.createDataFrame([(self.data_dir,)], "data_dir string"), "_inputs")
 
     # -- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -46,6 +61,8 @@ class CatalogRun:
     @cached_property
     def sources(self) -> DataFrame:
         """The source table: built, written once, then read back."""
+        if self.warehouse.finished(SOURCE_TABLE_NAME):
+            return self.warehouse.read(SOURCE_TABLE_NAME, SOURCE_TABLE)
         return build_source_catalog(self.catalog_lines(), self.raw("exclusion_lines"),
                                     self.warehouse)
 
@@ -87,24 +104,26 @@ class CatalogRun:
     def store_subjects(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
         """Quarantine unreadable subject lines, then load the rest.
 
-        A subject row is one dump line, so the line's own unique id serves
-        as the row id and no numbering pass is needed.
+        A subject row is one dump line, so the line's own id, counted on from
+        the largest stored id, serves as the row id.
         """
         docs = self.raw("subject_docs").select("line_id", "doc")
         self._quarantine(subject_rejects(docs), "subject_rejects", strict)
-        rows = self.subjects.withColumn("id", F.col("line_id"))
+        top = self.warehouse.top_id("subjects", SUBJECT_TABLE)
+        rows = self.subjects.withColumn("id", F.col("line_id") + 1 + top)
         return self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
 
     def store_classifications(self, allow_append: bool = False, strict: bool = False) -> DataFrame:
-        """Quarantine unreadable vote lines, then load the label rows with ids."""
+        """Quarantine unreadable vote lines, then load the label rows with ids.
+
+        Ids come from line and position, counted on from the largest stored id,
+        so they rise from load to load and need no sort.
+        """
         docs = self.raw("vote_docs").select("line_id", "doc")
         self._quarantine(vote_rejects(docs), "vote_rejects", strict)
-        cached: list = []
-        rows = assign_ids(self.labels, ["line_id", "position"], persisted=cached)
-        stored = self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE,
-                                                allow_append)
-        release(cached)
-        return stored
+        top = self.warehouse.top_id("classifications", CLASSIFICATION_TABLE)
+        rows = self.labels.withColumn("id", F.col("line_id") * LABELS_PER_LINE + F.col("position") + top)
+        return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE, allow_append)
 
     # -- cross-match -----------------------------------------------------
     def staged(self, spec: CatalogSpec) -> DataFrame:
@@ -168,11 +187,13 @@ class CatalogRun:
             t = wh.read(spec.match_table, spec.match_schema()).select(
                 F.col("file_id").alias("_sid"), F.lit(spec.name).alias("_cat"))
             done = t if done is None else done.unionByName(t)
+        done = done.distinct()
+        settled = done.groupBy("_sid").count().where(F.col("count") == len(specs))
         positions = self.positioned_sources().select(
             F.col("id").alias("_sid"), F.col("designation").alias("_sdes"),
-            F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
+            F.col("ra").alias("_sra"), F.col("dec").alias("_sdec")).join(settled, "_sid", "left_anti")
         cats = tagged_catalogs({s.name: (self.staged(s), list(s.payload)) for s in specs})
-        best = nearest_per_catalog(positions, cats, specs[0].radius_arcsec, done.distinct())
+        best = nearest_per_catalog(positions, cats, specs[0].radius_arcsec, done)
         batch = wh.overwrite_partitioned(
             best.select(F.col("_sid").alias("file_id"), F.col("_sdes").alias("designation"),
                         "_payload", "n_matches", F.col("_cat").alias("catalog")),

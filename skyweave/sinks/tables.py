@@ -54,8 +54,22 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def is_empty(self, name: str) -> bool:
-        return not self.exists(name) or self.read(name).isEmpty()
+    def is_empty(self, name: str, schema: T.StructType) -> bool:
+        """Whether a table is absent or holds no committed row.
+
+        The schema lets a folder read as empty that an interrupted write left.
+        """
+        return not self.exists(name) or self.read(name, schema).isEmpty()
+
+    def finished(self, name: str) -> bool:
+        """Whether a write to the table was committed."""
+        return self.exists(f"{name}/_SUCCESS")
+
+    def top_id(self, name: str, schema: T.StructType) -> int:
+        """The largest stored id, or 0."""
+        if not self.exists(name):
+            return 0
+        return self.read(name, schema).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -66,7 +80,7 @@ class Warehouse:
 
         An absent table is created by the write itself.
         """
-        if self.exists(name) and not allow_append and not self.is_empty(name):
+        if self.exists(name) and not allow_append and not self.is_empty(name, schema):
             raise TableNotEmptyError(f"table {name!r} already holds rows")
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         self.append(rows, name)

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBJECT_DOC_SCHEMA = (
-    "_id struct<`$oid`: string>, created_at struct<`$date`: string>, state string, "
+    "_id struct<`$oid`: variant>, created_at struct<`$date`: string>, state string, "
     "metadata struct<wise_id: string>, "
     "location struct<`2massj`: string, `2massk`: string>"
 )
 
 VOTE_DOC_SCHEMA = (
     "_id struct<`$oid`: string>, created_at struct<`$date`: string>, "
-    "user_name string, subject_ids array<struct<`$oid`: string>>, "
+    "user_name string, subject_ids array<variant>, "
     "annotations array<map<string,string>>"
 )
 # Fallback for a line whose annotation array holds a non-object element,
@@ -30,6 +30,11 @@ ANNOTATION_SCHEMA = "map<string,string>"
 LABEL_KEY = "classified_as"
 
 
+def _text_only(value: Column) -> Column:
+    """A variant's value if it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def _parse(docs: DataFrame, schema: str, doc_col: str) -> DataFrame:
     """Parse each document once into ``_keys`` (top-level keys, NULL unless
     the line is one JSON object) and ``_j`` (the declared fields).
@@ -38,9 +43,11 @@ def _parse(docs: DataFrame, schema: str, doc_col: str) -> DataFrame:
     Catalyst would push the validity filter below it and split ``from_json``
     into one pruned parse per field used, reading each document several
     times; a generator's output cannot be pushed through, so it is parsed
-    exactly once.
+    exactly once.  Spark's parser stops after the first object, so the line is
+    also read as the only element of an array, which text after it would break.
     """
-    parsed = F.struct(F.json_object_keys(doc_col).alias("_keys"),
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(doc_col), F.lit("]"))) == 1
+    parsed = F.struct(F.when(alone, F.json_object_keys(doc_col)).alias("_keys"),
                       F.from_json(F.col(doc_col), schema).alias("_j"))
     return docs.select("*", F.inline(F.array(parsed)))
 
@@ -50,7 +57,7 @@ def parse_subject_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     p = _parse(docs, SUBJECT_DOC_SCHEMA, doc_col)
     keys = F.col("_keys")
     reason = (F.when(keys.isNull(), "bad_json")
-               .when(F.col("_j._id.$oid").isNull(), "missing_id")
+               .when(_text_only(F.col("_j._id.$oid")).isNull(), "missing_id")
                .when(~F.array_contains(keys, "state"), "missing_state")
                .when(F.col("_j.metadata").isNull(), "missing_metadata")
                .when(F.col("_j.location").isNull(), "missing_location"))
@@ -67,7 +74,7 @@ def flatten_subjects(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     p = parse_subject_docs(docs, doc_col)
     return (p.where(F.col("_reason").isNull())
              .select(*keep,
-                     F.col("_j._id.$oid").alias("ddid"),
+                     _text_only(F.col("_j._id.$oid")).alias("ddid"),
                      F.col("_j.metadata.wise_id").alias("wise_id"),
                      F.col("_j.state").alias("state"),
                      F.col("_j.location.2massj").alias("im_2massj"),
@@ -95,13 +102,14 @@ def parse_vote_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add ``_reason`` (NULL for a valid line) and the parsed vote fields."""
     p = _parse(docs, VOTE_DOC_SCHEMA, doc_col)
     p = p.withColumn("_annotations", _annotations(F.col(doc_col)))
-    first = F.get(F.col("_j.subject_ids"), 0)
+    # Only the first element counts, so the others may hold anything.
+    first = _text_only(F.try_variant_get(F.get(F.col("_j.subject_ids"), F.lit(0)), "$['$oid']", "variant"))
     reason = (F.when(F.col("_keys").isNull(), "bad_json")
-               .when(first.getField("$oid").isNull(), "no_subject")
+               .when(first.isNull(), "no_subject")
                .when(F.col("_annotations").isNull(), "missing_annotations"))
     return (p.withColumn("_reason", reason)
              .withColumn("vote_id", F.col("_j._id.$oid"))
-             .withColumn("ddid", first.getField("$oid"))
+             .withColumn("ddid", first)
              .withColumn("user_name", F.col("_j.user_name"))
              .withColumn("created_at", F.col("_j.created_at.$date").try_cast("timestamp")))
 

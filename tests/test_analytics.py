@@ -54,6 +54,15 @@ def _union_find(n_vertices, edges):
     return {v: find(v) for v in n_vertices}
 
 
+def test_long_chain_with_shuffled_names_is_one_component(spark):
+    import random
+    names = list(range(1000))
+    random.Random(5).shuffle(names)
+    df = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    got = connected_components(df).collect()
+    assert len(got) == 1000 and {r["label"] for r in got} == {0}
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(2)
     verts = [f"v{i:03d}" for i in range(120)]

@@ -51,3 +51,19 @@ def test_vote_explode_keeps_key_presence_and_first_subject(spark):
     assert first["vote_id"] == "v1" and first["created_at"] is not None
     reasons = {r["line_id"]: r["reason"] for r in vote_rejects(docs).collect()}
     assert reasons == {3: "no_subject", 4: "missing_annotations", 6: "bad_json"}
+
+
+def test_odd_lines_are_judged_whole(spark):
+    # Made-up dump lines with deliberate faults.
+    from skyweave.sources.documents import parse_subject_docs, parse_vote_docs
+    subject = '{"_id":{"$oid":%s},"state":"a","metadata":{},"location":{}}'
+    lines = [(1, subject % '"x"', None), (2, subject % '"x"' + " more", "bad_json"),
+             (3, subject % '"x"' + subject % '"y"', "bad_json"), (4, subject % "12", "missing_id")]
+    got = {r.line_id: r._reason for r in parse_subject_docs(spark.createDataFrame(
+        [x[:2] for x in lines], "line_id long, doc string")).select("line_id", "_reason").collect()}
+    assert got == {i: reason for i, _, reason in lines}
+    vote = '{"_id":{"$oid":"v"},"subject_ids":%s,"annotations":[]}'
+    lines = [(1, vote % '[{"$oid":"s"},5]', None), (2, vote % '[{"$oid":7}]', "no_subject"), (3, vote % "[]", "no_subject")]
+    got = {r.line_id: r._reason for r in parse_vote_docs(spark.createDataFrame(
+        [x[:2] for x in lines], "line_id long, doc string")).select("line_id", "_reason").collect()}
+    assert got == {i: reason for i, _, reason in lines}

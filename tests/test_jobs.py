@@ -120,3 +120,31 @@ def test_ingest_refuses_a_filled_table_unless_asked(spark, small):
     if rejects:
         with pytest.raises(RejectedLinesError):
             CatalogRun(spark, small).store_subjects(strict=True)
+
+
+def test_a_stopped_run_is_taken_up_again(spark, small):
+    from skyweave.plans.match_jobs import run_enrichments
+    from skyweave.plans.run import CatalogRun
+    from skyweave.schemas import CATALOGS
+    from skyweave.session import new_work_dir
+    folder = new_work_dir(spark, "stopped")
+    first = CatalogRun(spark, small, folder)
+    first.enrich_many(list(CATALOGS[:2]))
+    again = CatalogRun(spark, small, folder)
+    summary, _ = run_enrichments(again)
+    whole, _ = run_enrichments(CatalogRun(spark, small))
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, whole.collect()))
+    for spec in CATALOGS:
+        ids = [r[0] for r in again.warehouse.read(spec.match_table).select("file_id").collect()]
+        assert len(ids) == len(set(ids))
+    with pytest.raises(ValueError):
+        CatalogRun(spark, small + "/other", folder)
+
+
+def test_ids_stay_distinct_over_appends(spark, small):
+    from skyweave.plans.run import CatalogRun
+    run = CatalogRun(spark, small)
+    for store in (run.store_subjects, run.store_classifications):
+        store()
+        rows = store(allow_append=True)
+        assert rows.select("id").distinct().count() == rows.count()
