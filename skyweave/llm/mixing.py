@@ -3,8 +3,9 @@
 A source's target divided by its size is the number of copies expected of each
 of its documents.  Documents line up within their source, longest first; each
 adds its expected copies to a running sum that starts at one random offset, and
-is taken once for every whole number the sum passes.  A source's words then miss
-the target by no more than its longest document has.
+is taken once for every whole number the sum passes.  What the documents above
+average length miss of their share goes to the expected copies of the others, so a
+few very long documents don't carry a source past its target.
 """
 
 from __future__ import annotations
@@ -79,12 +80,38 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share_perce
     ranges = ranges.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    totals = sized.groupBy("source").agg(F.count("*").alias("docs"))
     plan = ranges.join(targets, same(ranges, targets)).drop(targets["source"])
-    step = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * STEPS)).otherwise(0)
-    plan = plan.select("source", "range", "start", "before", "source_size", "target", step.alias("step"),
-                       F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(STEPS)).alias("offset"))
-    rows = lined.join(plan, same(lined, plan) & (lined["range"] == plan["range"]))
-    after = (F.col("place") - F.col("start") + F.col("before") + 1) * F.col("step") + F.col("offset")
-    copies = F.shiftright(after, 24) - F.shiftright(after - F.col("step"), 24)
+    plan = plan.join(totals, same(plan, totals)).drop(totals["source"])
+    # Stored, so that Spark knows how small it is and leaves a source's documents where they are.
+    plan = stored(plan.select("source", "range", "start", "before", "docs", "source_size", "target",
+                              _steps(F.col("target"), F.col("source_size"), most).alias("step"),
+                              F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(STEPS)).alias("offset")), "mix-plan")
+    rows = lined.join(plan, same(lined, plan) & (lined["range"] == plan["range"])).drop(plan["source"], plan["range"])
+    rows = rows.withColumn("nth", F.col("place") - F.col("start") + F.col("before") + 1)
+    long = F.col("size") * F.col("docs") > F.col("source_size")
+
+    long_taken = _passed(F.col("nth") * F.col("step") + F.col("offset"), F.col("step")) * F.col("size")
+    first = stored(rows.where(long).groupBy("source").agg(
+        F.count("*").alias("n_long"), F.sum("size").alias("long_size"), F.sum(long_taken).alias("long_taken")),
+        "long-documents")
+    rows = rows.join(first, same(rows, first), "left").drop(first["source"])
+    others = F.when(F.col("n_long").isNull(), F.col("step")).otherwise(
+        _steps(F.col("target") - F.col("long_taken"), F.col("source_size") - F.col("long_size"), most))
+    own = F.when(long, F.col("step")).otherwise(others)
+    n_long = F.coalesce("n_long", F.lit(0))
+    reached = F.least("nth", n_long) * F.col("step") + F.greatest(F.col("nth") - n_long, F.lit(0)) * own
+    copies = _passed(reached + F.col("offset"), own)
     return rows.select(F.col("id").alias(id_column), "size", "source_size", "target", copies.alias("copies"),
                        (copies * F.col("size")).alias("taken"))
+
+
+def _steps(words: Column, size: Column, most: int) -> Column:
+    """Expected copies, in steps, of documents of ``size`` words that shall give ``words``."""
+    share = F.floor(words / F.when(size > 0, size) * STEPS)
+    return F.coalesce(F.greatest(F.least(share, F.lit(most * STEPS)), F.lit(0)), F.lit(0)).cast("long")
+
+
+def _passed(reached: Column, step: Column) -> Column:
+    """Whole numbers that the running sum passed with its last step."""
+    return F.shiftright(reached, 24) - F.shiftright(reached - step, 24)
