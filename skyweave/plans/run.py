@@ -63,6 +63,13 @@ class CatalogRun:
         """The source table: built, written once, then read back."""
         if self.warehouse.finished(SOURCE_TABLE_NAME):
             return self.warehouse.read(SOURCE_TABLE_NAME, SOURCE_TABLE)
+        if self.warehouse.exists(SOURCE_TABLE_NAME):
+            # A stopped write may have left some rows; ids depend on the input alone.
+            cached: list = []
+            rows = source_rows(self.catalog_lines(), self.raw("exclusion_lines"), cached)
+            stored = self.warehouse.add_missing(rows, SOURCE_TABLE_NAME, SOURCE_TABLE, ["id"])
+            release(cached)
+            return stored
         return build_source_catalog(self.catalog_lines(), self.raw("exclusion_lines"),
                                     self.warehouse)
 
@@ -125,6 +132,25 @@ class CatalogRun:
         rows = self.labels.withColumn("id", F.col("line_id") * LABELS_PER_LINE + F.col("position") + top)
         return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE, allow_append)
 
+    def add_dump(self, subject_docs: DataFrame, vote_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the lines (line_id, doc) of a dump to the stored subjects and classifications.
+
+        Stored rows stay as they are and new ids start above them.  Lines that
+        are stored already are left out, so a repeated load adds nothing.
+        Unreadable lines go to the quarantine tables.  Returns both tables.
+        """
+        wh = self.warehouse
+        for rejects, name in ((subject_rejects(subject_docs), "subject_rejects"),
+                              (vote_rejects(vote_docs), "vote_rejects")):
+            wh.add_missing(rejects, name, rejects.schema, ["line_id"])
+        top = wh.top_id("subjects", SUBJECT_TABLE)
+        subjects = flatten_subjects(subject_docs).withColumn("id", F.col("line_id") + 1 + top)
+        top = wh.top_id("classifications", CLASSIFICATION_TABLE)
+        votes = explode_votes(vote_docs).withColumn(
+            "id", F.col("line_id") * LABELS_PER_LINE + F.col("position") + 1 + top)
+        return (wh.add_missing(subjects, "subjects", SUBJECT_TABLE, ["line_id"]),
+                wh.add_missing(votes, "classifications", CLASSIFICATION_TABLE, ["line_id", "position"]))
+
     # -- cross-match -----------------------------------------------------
     def staged(self, spec: CatalogSpec) -> DataFrame:
         return self.raw(spec.stage_table)
@@ -167,7 +193,7 @@ class CatalogRun:
             *spec.payload, F.col("_sid").alias("file_id"), F.col("_sdes").alias("designation"),
             "n_matches")
         batch = wh.overwrite(rows, f"_batch_{spec.match_table}")
-        wh.append(batch.select(*schema.fieldNames()), spec.match_table)
+        wh.append(batch.withColumn("id", F.col("file_id")).select(*schema.fieldNames()), spec.match_table)
         return batch
 
     def enrich_many(self, specs) -> dict[str, DataFrame]:
@@ -204,7 +230,8 @@ class CatalogRun:
             rows = part.select(*[clean_double(F.col("_payload")[i]).alias(c)
                                  for i, c in enumerate(spec.payload)],
                                "file_id", "designation", "n_matches")
-            wh.append(rows.select(*spec.match_schema().fieldNames()), spec.match_table)
+            wh.append(rows.withColumn("id", F.col("file_id")).select(*spec.match_schema().fieldNames()),
+                      spec.match_table)
             out[spec.name] = rows
         return out
 

@@ -95,8 +95,12 @@ class CatalogSpec:
         return self.name
 
     def match_schema(self) -> T.StructType:
+        """Id, payload and the id of the matched source.
+
+        A source has at most one row, so its id is also the row's own.
+        """
         return T.StructType(
-            _fields(self.payload, T.DoubleType())
+            [T.StructField("id", T.LongType(), False)] + _fields(self.payload, T.DoubleType())
             + [T.StructField("file_id", T.LongType(), True)])
 
 
@@ -120,6 +124,5 @@ def stored_tables() -> dict[str, T.StructType]:
     tables = {"sed": SOURCE_TABLE, "subjects": SUBJECT_TABLE,
               "classifications": CLASSIFICATION_TABLE}
     for spec in CATALOGS:
-        tables[spec.match_table] = T.StructType(
-            [T.StructField("id", T.LongType(), False)] + spec.match_schema().fields)
+        tables[spec.match_table] = spec.match_schema()
     return tables

@@ -74,6 +74,16 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def add_missing(self, rows: DataFrame, name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+        """Append the rows whose keys the table does not hold yet and return the table.
+
+        Repeating a load, or taking up one that stopped midway, adds only what is missing.
+        """
+        self.create_if_absent(name, schema)
+        new = rows.join(self.read(name, schema).select(*keys), keys, "left_anti")
+        self.append(new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), name)
+        return self.read(name, schema)
+
     def load_into_empty(self, df: DataFrame, name: str, schema: T.StructType,
                         allow_append: bool = False) -> DataFrame:
         """Create ``name`` if absent, refuse a non-empty one, then write ``df``.

@@ -141,6 +141,39 @@ def test_a_stopped_run_is_taken_up_again(spark, small):
         CatalogRun(spark, small + "/other", folder)
 
 
+def test_loading_all_tables_twice_adds_nothing(spark, small):
+    from skyweave.plans.ingest_jobs import load_all_tables
+    from skyweave.plans.run import CatalogRun
+    from skyweave.schemas import stored_tables
+    from skyweave.session import new_work_dir
+    folder = new_work_dir(spark, "all")
+    run = CatalogRun(spark, small, folder)
+    # Rows that a stopped load left behind without finishing the table.
+    (CatalogRun(spark, small).sources.where("id % 3 = 0").write
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(run.warehouse.path("sed")))
+    assert not run.warehouse.finished("sed")
+    once = sorted(map(tuple, load_all_tables(spark, small, folder).collect()))
+    assert once == sorted(map(tuple, load_all_tables(spark, small, folder).collect()))
+    assert once == sorted(map(tuple, load_all_tables(spark, small).collect()))
+    assert {name: n for name, n, _ in once}["subjects"] == run.subjects.count() and len(once) == 8
+    for name in stored_tables():
+        ids = run.warehouse.read(name).select("id")
+        assert ids.where("id is null").isEmpty() and ids.distinct().count() == ids.count()
+
+
+def test_a_later_dump_keeps_stored_rows_and_ids(spark, small):
+    from skyweave.plans.run import CatalogRun
+    run = CatalogRun(spark, small)
+    parts = [[run.raw(t).where(f"line_id % 2 = {i}").select("line_id", "doc") for t in ("subject_docs", "vote_docs")]
+             for i in (1, 0)]
+    first = [sorted(map(tuple, t.select("id", "line_id").collect())) for t in run.add_dump(*parts[0])]
+    run.add_dump(*parts[1])
+    for before, table in zip(first, run.add_dump(*parts[1])):
+        after = sorted(map(tuple, table.select("id", "line_id").collect()))
+        assert after[:len(before)] == before and len({i for i, _ in after}) == len(after) > len(before)
+        assert all(line % 2 == 0 for _, line in after[len(before):])
+
+
 def test_ids_stay_distinct_over_appends(spark, small):
     from skyweave.plans.run import CatalogRun
     run = CatalogRun(spark, small)
