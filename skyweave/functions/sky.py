@@ -42,3 +42,23 @@ def chord2_to_arcsec(c2) -> Column:
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# Hours, minutes and seconds of time, then the sign, degrees, arcminutes and arcseconds.
+_NAMED_POSITION = (r"^[Jj]([0-9]{2})([0-9]{2})([0-9]{2}\.[0-9]{2})"
+                   r"([+-])([0-9]{2})([0-9]{2})([0-9]{2}\.[0-9])$")
+
+
+def named_position(name: Column) -> tuple[Column, Column]:
+    """Right ascension and declination in degrees that a source name spells out.
+
+    Names look like J053011.22-052233.4.  Both are NULL for other names and
+    for parts out of range.
+    """
+    part = lambda i: F.regexp_extract(name, _NAMED_POSITION, i).try_cast("double")
+    hours, minutes, seconds, degrees, arcmin, arcsec = map(part, (1, 2, 3, 5, 6, 7))
+    ra = 15 * (hours + minutes / 60 + seconds / 3600)
+    dec = degrees + arcmin / 60 + arcsec / 3600
+    valid = (hours < 24) & (minutes < 60) & (seconds < 60) & (arcmin < 60) & (arcsec < 60) & (dec <= 90)
+    south = F.regexp_extract(name, _NAMED_POSITION, 4) == "-"
+    return F.when(valid, ra), F.when(valid, F.when(south, -dec).otherwise(dec))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyweave.functions.cleaning import strip_ws
+from skyweave.functions.sky import named_position
 from skyweave.operators import crossmatch
 from skyweave.plans.run import CatalogRun
+from skyweave.plans.vote_jobs import find_orphan_subjects
 from skyweave.schemas import CATALOGS, HIP, URAT, AIS, HIP_MAIN, IPHAS, CatalogSpec
 
 SEP_DIGITS = 6
@@ -126,6 +129,25 @@ def run_enrichments(run: CatalogRun, specs=CATALOGS) -> tuple[DataFrame, DataFra
     return summary, status
 
 
+def relink_subjects_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects with an unknown source name, linked to the source at the position in the name.
+
+    The nearest source within one arcsecond wins, the smaller name if equally near.
+    """
+    run = CatalogRun(spark, data_dir)
+    unknown = find_orphan_subjects(run).where(F.col("status") == "unknown")
+    ra, dec = named_position(strip_ws("wise_id"))
+    # Stored, or Spark would repeat the parsing of each name for every coordinate.
+    lost = run.warehouse.overwrite(
+        unknown.select("line_id", "ddid", "wise_id", ra.alias("_ra"), dec.alias("_dec")).where("_ra is not null"),
+        "_unlinked_subjects")
+    pairs = crossmatch.cone_join(lost, run.positioned_sources().select("designation", "ra", "dec"), 1.0,
+                                 "_ra", "_dec", "ra", "dec")
+    nearest = F.min(F.struct("sep_arcsec", "designation")).alias("_n")
+    return pairs.groupBy("line_id", "ddid", "wise_id").agg(nearest).select(
+        "line_id", "ddid", "wise_id", "_n.designation", F.round("_n.sep_arcsec", SEP_DIGITS).alias("sep_arcsec"))
+
+
 def enrich_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five enrichments as one resumable job, with a per-catalog summary."""
     run = CatalogRun(spark, data_dir)

@@ -29,6 +29,11 @@ from skyweave.sources.tables import read_in_stored_order, read_table, table_path
 LABELS_PER_LINE = 1 << 20
 
 
+def lines_before(docs: DataFrame) -> int:
+    """Line ids below the first of a dump; leaving them out keeps row ids far from overflowing."""
+    return docs.agg(F.coalesce(F.min("line_id"), F.lit(0))).first()[0]
+
+
 class CatalogRun:
     """Inputs, stored tables and shared intermediate results of one run."""
 
@@ -116,7 +121,7 @@ class CatalogRun:
         """
         docs = self.raw("subject_docs").select("line_id", "doc")
         self._quarantine(subject_rejects(docs), "subject_rejects", strict)
-        top = self.warehouse.top_id("subjects", SUBJECT_TABLE)
+        top = self.warehouse.top_id("subjects", SUBJECT_TABLE) - lines_before(docs)
         rows = self.subjects.withColumn("id", F.col("line_id") + 1 + top)
         return self.warehouse.load_into_empty(rows, "subjects", SUBJECT_TABLE, allow_append)
 
@@ -129,7 +134,8 @@ class CatalogRun:
         docs = self.raw("vote_docs").select("line_id", "doc")
         self._quarantine(vote_rejects(docs), "vote_rejects", strict)
         top = self.warehouse.top_id("classifications", CLASSIFICATION_TABLE)
-        rows = self.labels.withColumn("id", F.col("line_id") * LABELS_PER_LINE + F.col("position") + top)
+        line = F.col("line_id") - lines_before(docs)
+        rows = self.labels.withColumn("id", line * LABELS_PER_LINE + F.col("position") + 1 + top)
         return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE, allow_append)
 
     def add_dump(self, subject_docs: DataFrame, vote_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,11 +149,11 @@ class CatalogRun:
         for rejects, name in ((subject_rejects(subject_docs), "subject_rejects"),
                               (vote_rejects(vote_docs), "vote_rejects")):
             wh.add_missing(rejects, name, rejects.schema, ["line_id"])
-        top = wh.top_id("subjects", SUBJECT_TABLE)
+        top = wh.top_id("subjects", SUBJECT_TABLE) - lines_before(subject_docs)
         subjects = flatten_subjects(subject_docs).withColumn("id", F.col("line_id") + 1 + top)
         top = wh.top_id("classifications", CLASSIFICATION_TABLE)
-        votes = explode_votes(vote_docs).withColumn(
-            "id", F.col("line_id") * LABELS_PER_LINE + F.col("position") + 1 + top)
+        line = F.col("line_id") - lines_before(vote_docs)
+        votes = explode_votes(vote_docs).withColumn("id", line * LABELS_PER_LINE + F.col("position") + 1 + top)
         return (wh.add_missing(subjects, "subjects", SUBJECT_TABLE, ["line_id"]),
                 wh.add_missing(votes, "classifications", CLASSIFICATION_TABLE, ["line_id", "position"]))
 

@@ -30,7 +30,11 @@ def subject_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects naming no stored source: excluded sources versus unknown names."""
-    run = CatalogRun(spark, data_dir)
+    return find_orphan_subjects(CatalogRun(spark, data_dir))
+
+
+def find_orphan_subjects(run: CatalogRun) -> DataFrame:
+    """Subject lines of a run whose source name is not stored, with the reason."""
     names = exclusion_names(run.raw("exclusion_lines")).select("designation").distinct()
     # Names on the lists that some cleaned catalog line carries.
     cleaned = clean_source_rows(run.raw("wise_sources").select("designation"))

@@ -83,3 +83,14 @@ def test_empty_catalog(spark):
     s = spark.createDataFrame([(1, 10.0, 20.0)], "sid long, ra double, dec double")
     c = spark.createDataFrame([], "cid long, _RAJ2000 double, _DEJ2000 double")
     assert cone_join(s, c, 1.0).count() == 0
+
+
+def test_named_positions(spark):
+    from skyweave.functions.sky import named_position
+    names = {"J053011.22-052233.4": (82.54675, -5.375944), "j000000.00-000030.0": (0.0, -0.008333),
+             "J120000.00+900000.0": (180.0, 90.0), "J240000.00+000000.0": None, "J120000.00+900000.1": None,
+             "J126000.00+000000.0": None, "J120000.0+000000.0": None, " J120000.00+000000.0": None, "": None}
+    df = spark.createDataFrame([(n,) for n in [*names, None]], "name string")
+    for name, ra, dec in df.select("name", *named_position(df["name"])).collect():
+        want = names.get(name)
+        assert (ra, dec) == (None, None) if want is None else (round(ra, 6), round(dec, 6)) == want
