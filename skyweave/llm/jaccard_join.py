@@ -5,7 +5,8 @@
 2. A sketch of 128 min-wise hashes per set finds similar texts: texts that share
    one of 24 pairs of hashes point at the smallest such text, and if three fifths of
    the two sketches agree, both belong to one family.  A pair of sets at 80 % fails
-   that test with a chance below one in ten million.
+   that test with a chance below one in ten million.  Two similar texts that are both
+   less like the smallest text wherever they meet can be missed.
 3. A family is cut into groups of bounded size.  A group holds the union of its
    members' shingles with their members.  A text whose overlap with that union
    is too small to reach the threshold is ruled out in one comparison; the group
