@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ BANDS = [
     ("K", "k_m_2mass", "k_msig_2mass", 2.159),
 ]
 
+# Flux of a star of magnitude zero in each band (jansky).
+ZERO_FLUX = {"J": 1594.0, "H": 1024.0, "K": 666.7, "W1": 309.54, "W4": 8.363}
+STAR_BANDS = ("J", "H", "K", "W1")
+TEMPERATURES = range(2000, 20001, 100)
+# Second radiation constant (micrometre kelvin).
+RADIATION = 14387.77
+
 
 def source_colors(sources: DataFrame) -> DataFrame:
     c = F.col
@@ -83,3 +92,50 @@ def latitude_bands(sources: DataFrame, candidates: DataFrame, width: int = 5) ->
                    .groupBy(lo.alias("lo"))
                    .agg(F.count("*").alias("n_sources"),
                         F.count("_exc").alias("n_excess")))
+
+
+def blackbody_magnitude(band: str, temperature: float) -> float:
+    """Magnitude of a blackbody in a band, up to a constant that all bands share."""
+    wavelength = next(w for b, _, _, w in BANDS if b == band)
+    flux = wavelength ** -3 / math.expm1(RADIATION / (wavelength * temperature))
+    return -2.5 * math.log10(flux / ZERO_FLUX[band])
+
+
+def photosphere_excess(sources: DataFrame, temperatures=TEMPERATURES) -> DataFrame:
+    """Fit a blackbody to J, H, K and W1 and compare it with the source in W4.
+
+    The best temperature has the least chi2 at its best brightness; the lower one
+    wins a tie.  ``w4_excess`` is positive when the source is brighter than its
+    star, and NULL without a W4 magnitude.  Sources that lack one of the four
+    magnitudes or a positive error give no row.
+    """
+    columns = {b: (F.col(m), F.col(e)) for b, m, e, _ in BANDS}
+    usable, finite = F.lit(True), lambda c: F.abs(c) < float("inf")
+    for band in STAR_BANDS:
+        mag, err = columns[band]
+        usable = usable & finite(mag) & finite(err) & (err > 0)
+    weights = [1 / (columns[b][1] * columns[b][1]) for b in STAR_BANDS]
+    fitted = sources.where(usable).select(
+        "designation", F.col("w4mpro"), *[columns[b][0].alias(f"_m{b}") for b in STAR_BANDS],
+        *[w.alias(f"_w{b}") for b, w in zip(STAR_BANDS, weights)])
+
+    grid = F.array(*[F.struct(F.lit(t).alias("t"), *[F.lit(blackbody_magnitude(b, t)).alias(b) for b in ZERO_FLUX])
+                     for t in temperatures])
+    total = sum((F.col(f"_w{b}") for b in STAR_BANDS[1:]), F.col(f"_w{STAR_BANDS[0]}"))
+
+    def with_brightness(star):
+        apart = [F.col(f"_w{b}") * (F.col(f"_m{b}") - star[b]) for b in STAR_BANDS]
+        return F.struct(star.alias("star"), (sum(apart[1:], apart[0]) / F.col("_total")).alias("c"))
+
+    def with_chi2(fit):
+        star, c = fit["star"], fit["c"]
+        off = [F.col(f"_m{b}") - star[b] - c for b in STAR_BANDS]
+        terms = [F.col(f"_w{b}") * o * o for b, o in zip(STAR_BANDS, off)]
+        return F.struct(sum(terms[1:], terms[0]).alias("chi2"), star["t"].alias("t"), (c + star["W4"]).alias("w4"))
+
+    best = F.array_min(F.transform(F.transform(grid, with_brightness), with_chi2))
+    # Exploding the single best fit keeps Spark from repeating the search for each column.
+    return (fitted.withColumn("_total", total)
+            .select("designation", "w4mpro", F.explode(F.array(best)).alias("_fit"))
+            .select("designation", F.col("_fit.t").alias("temperature"), F.col("_fit.chi2").alias("chi2"),
+                    (F.col("_fit.w4") - F.col("w4mpro")).alias("w4_excess")))

@@ -61,6 +61,11 @@ def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return photometry.magnitude_quantiles(CatalogRun(spark, data_dir).sources)
 
 
+def fit_photosphere_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored source's star as a blackbody, and its excess over it at 22 micrometres."""
+    return photometry.photosphere_excess(CatalogRun(spark, data_dir).sources)
+
+
 def candidate_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess candidates that are stored sources, with what volunteers said.
 

@@ -525,6 +525,28 @@ CANDIDATE_VOTE_SUMMARY = (
     "WHERE c.designation IN (SELECT designation FROM (" + _SOURCES + "))"
 )
 
+FIT_PHOTOSPHERE_EXCESS = (
+    "WITH src AS (SELECT * FROM (" + _SOURCES + ") WHERE "
+    + " AND ".join(f"isfinite({m}) AND isfinite({e}) AND {e} > 0" for m, e in (
+        ("j_m_2mass", "j_msig_2mass"), ("h_m_2mass", "h_msig_2mass"), ("k_m_2mass", "k_msig_2mass"),
+        ("w1mpro", "w1sigmpro")))
+    + "), band AS (SELECT * FROM (VALUES ('J', 1.235, 1594), ('H', 1.662, 1024), ('K', 2.159, 666.7), "
+    "('W1', 3.4, 309.54), ('W4', 22.0, 8.363)) v(band, l, f)), "
+    "star AS (SELECT t, band, -2.5 * log10(pow(l::DOUBLE, -3) / (exp(14387.77::DOUBLE / (l * t)) - 1) / f) AS s "
+    "FROM band, (SELECT unnest(generate_series(2000, 20000, 100)) AS t)), "
+    "seen AS (SELECT designation, 'J' AS band, j_m_2mass AS m, j_msig_2mass AS e FROM src "
+    "UNION ALL SELECT designation, 'H', h_m_2mass, h_msig_2mass FROM src "
+    "UNION ALL SELECT designation, 'K', k_m_2mass, k_msig_2mass FROM src "
+    "UNION ALL SELECT designation, 'W1', w1mpro, w1sigmpro FROM src), "
+    "bright AS (SELECT designation, t, sum((m - s) / (e * e)) / sum(1 / (e * e)) AS c "
+    "FROM seen JOIN star USING (band) GROUP BY 1, 2), "
+    "fit AS (SELECT designation, t, c, sum(pow((m - s - c) / e, 2)) AS chi2 "
+    "FROM seen JOIN star USING (band) JOIN bright USING (designation, t) GROUP BY 1, 2, 3), "
+    "best AS (SELECT * FROM fit QUALIFY row_number() OVER (PARTITION BY designation ORDER BY chi2, t) = 1) "
+    "SELECT designation, t AS temperature, chi2, c + s - w4mpro AS w4_excess "
+    "FROM best JOIN src USING (designation) JOIN star USING (t) WHERE band = 'W4'"
+)
+
 SOURCES = _SOURCES
 FIRST_LINES = _FIRST
 POSITION_COLUMNS = _POS
@@ -588,4 +610,5 @@ ORACLES = {
     "nearest_neighbor_sources": NEAREST_NEIGHBOR_SOURCES,
     "composite_report_case_insensitive": COMPOSITE_REPORT_CASE_INSENSITIVE,
     "label_color_profile": LABEL_COLOR_PROFILE,
+    "fit_photosphere_excess": FIT_PHOTOSPHERE_EXCESS,
 }
