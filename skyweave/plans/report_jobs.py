@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyweave.operators import report as rpt
 from skyweave.operators.keys import assign_ids, release
 from skyweave.plans.run import CatalogRun
 from skyweave.schemas import URAT
 from skyweave.sinks.tables import Warehouse
+from skyweave.sources.documents import explode_votes
 
 REPORT_TABLE = "composite_report"
+VERSION = T.StructField("version", T.IntegerType())
 
 
 def build_report(run: CatalogRun, fold: bool = False) -> DataFrame:
@@ -86,38 +89,51 @@ def multi_subject_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpt.multi_subject_sources(run.sources, run.subjects)
 
 
-def refresh_report(stored: DataFrame, earlier_labels: DataFrame, new_labels: DataFrame,
-                   sources: DataFrame, subjects: DataFrame, urat: DataFrame,
-                   warehouse: Warehouse, name: str = REPORT_TABLE) -> DataFrame:
-    """Upsert the report rows that later votes change.
+def read_report(warehouse: Warehouse, schema: T.StructType, name: str = REPORT_TABLE) -> DataFrame:
+    """The stored report: of each source the row that was written last.
 
-    Only sources whose subjects received new labels are recomputed, from
-    the stored label rows plus the new ones.  A recomputed row replaces the
-    stored one when any column differs (NULL-safe) and is inserted when the
-    source is new; nothing is deleted.  Running the same refresh twice
-    changes nothing.  Returns the merged table with ``changed``, the number
-    of rows inserted or replaced.
+    Rows of the first build have no version; each refresh appends its changed
+    rows under the next one.
     """
-    new_ddids = new_labels.where(F.col("classified_as").isNotNull()).select("ddid").distinct()
+    rows = warehouse.read(name, T.StructType([*schema.fields, VERSION]))
+    version = F.coalesce(VERSION.name, F.lit(0))
+    newest = (rows.where(version > 0).groupBy("designation").agg(F.max(VERSION.name).alias("_newest")))
+    return (rows.join(newest, "designation", "left").where(version == F.coalesce("_newest", F.lit(0)))
+            .select(*schema.fieldNames()))
+
+
+def refresh_report(run: CatalogRun, vote_docs: DataFrame, name: str = REPORT_TABLE) -> DataFrame:
+    """Store the votes of a later dump and bring the stored report up to date.
+
+    Only sources whose subjects got labels in ``vote_docs`` (line_id, doc) are
+    computed again, from all stored labels.  Rows that differ from the stored
+    ones (NULL-safe) and rows of new sources are appended; the rest of the table
+    is not written again.  A repeated refresh adds nothing.  Returns the report
+    with ``changed``, the number of rows inserted or replaced.
+    """
+    warehouse, subjects = run.warehouse, run.subjects
+    all_labels = run.add_votes(vote_docs)
+    new_ddids = explode_votes(vote_docs).where("classified_as is not null").select("ddid").distinct()
     touched_names = subjects.join(new_ddids, "ddid", "left_semi") \
                             .where(F.col("wise_id").isNotNull()).select("wise_id").distinct()
     touched_subjects = subjects.join(touched_names, "wise_id", "left_semi")
-    all_labels = earlier_labels.select("ddid", "classified_as").unionByName(
-        new_labels.select("ddid", "classified_as"))
     touched_labels = all_labels.join(touched_subjects.select("ddid").distinct(), "ddid", "left_semi")
-    touched_sources = sources.join(
+    touched_sources = run.sources.join(
         touched_names.withColumnRenamed("wise_id", "designation"), "designation", "left_semi")
-    fresh = rpt.composite_report(touched_sources, touched_subjects, touched_labels, urat)
-    cols = rpt.REPORT_COLUMNS
+    fresh = rpt.composite_report(touched_sources, touched_subjects, touched_labels,
+                                 warehouse.read(URAT.match_table, URAT.match_schema()))
+    stored = read_report(warehouse, fresh.schema, name)
     same = F.lit(True)
-    for c in cols[1:]:
+    for c in rpt.REPORT_COLUMNS[1:]:
         same = same & F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`"))
-    changed = (fresh.alias("n").join(stored.alias("o"), "designation", "left")
-               .where(~same).select(*[F.col(f"n.`{c}`").alias(c) for c in cols]))
+    known = stored.withColumn("_known", F.lit(True))
+    changed = (fresh.alias("n").join(known.alias("o"), "designation", "left")
+               .where(F.col("_known").isNull() | ~same)
+               .select(*[F.col("designation") if c == "designation" else F.col(f"n.`{c}`").alias(c)
+                         for c in rpt.REPORT_COLUMNS]))
     changed = warehouse.overwrite(changed, f"_{name}_changes")
     n_changed = changed.count()
-    merged = stored.join(changed.select("designation"), "designation", "left_anti") \
-                   .unionByName(changed.select(*stored.columns))
-    staged = warehouse.overwrite(merged, f"_{name}_merged")
-    result = warehouse.overwrite(staged, name)
-    return result.withColumn("changed", F.lit(n_changed).cast("long"))
+    if n_changed:
+        last = warehouse.read(name, T.StructType([VERSION])).agg(F.coalesce(F.max(VERSION.name), F.lit(0))).first()[0]
+        warehouse.append(changed.withColumn(VERSION.name, F.lit(last + 1)), name)
+    return read_report(warehouse, fresh.schema, name).withColumn("changed", F.lit(n_changed).cast("long"))

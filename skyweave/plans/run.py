@@ -138,6 +138,23 @@ class CatalogRun:
         rows = self.labels.withColumn("id", line * LABELS_PER_LINE + F.col("position") + 1 + top)
         return self.warehouse.load_into_empty(rows, "classifications", CLASSIFICATION_TABLE, allow_append)
 
+    def add_subjects(self, docs: DataFrame) -> DataFrame:
+        """Add the subject lines (line_id, doc) of a later dump; see :meth:`add_dump`."""
+        wh, rejects = self.warehouse, subject_rejects(docs)
+        wh.add_missing(rejects, "subject_rejects", rejects.schema, ["line_id"])
+        top = wh.top_id("subjects", SUBJECT_TABLE) - lines_before(docs)
+        rows = flatten_subjects(docs).withColumn("id", F.col("line_id") + 1 + top)
+        return wh.add_missing(rows, "subjects", SUBJECT_TABLE, ["line_id"])
+
+    def add_votes(self, docs: DataFrame) -> DataFrame:
+        """Add the vote lines (line_id, doc) of a later dump; see :meth:`add_dump`."""
+        wh, rejects = self.warehouse, vote_rejects(docs)
+        wh.add_missing(rejects, "vote_rejects", rejects.schema, ["line_id"])
+        top = wh.top_id("classifications", CLASSIFICATION_TABLE)
+        line = F.col("line_id") - lines_before(docs)
+        rows = explode_votes(docs).withColumn("id", line * LABELS_PER_LINE + F.col("position") + 1 + top)
+        return wh.add_missing(rows, "classifications", CLASSIFICATION_TABLE, ["line_id", "position"])
+
     def add_dump(self, subject_docs: DataFrame, vote_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add the lines (line_id, doc) of a dump to the stored subjects and classifications.
 
@@ -145,17 +162,7 @@ class CatalogRun:
         are stored already are left out, so a repeated load adds nothing.
         Unreadable lines go to the quarantine tables.  Returns both tables.
         """
-        wh = self.warehouse
-        for rejects, name in ((subject_rejects(subject_docs), "subject_rejects"),
-                              (vote_rejects(vote_docs), "vote_rejects")):
-            wh.add_missing(rejects, name, rejects.schema, ["line_id"])
-        top = wh.top_id("subjects", SUBJECT_TABLE) - lines_before(subject_docs)
-        subjects = flatten_subjects(subject_docs).withColumn("id", F.col("line_id") + 1 + top)
-        top = wh.top_id("classifications", CLASSIFICATION_TABLE)
-        line = F.col("line_id") - lines_before(vote_docs)
-        votes = explode_votes(vote_docs).withColumn("id", line * LABELS_PER_LINE + F.col("position") + 1 + top)
-        return (wh.add_missing(subjects, "subjects", SUBJECT_TABLE, ["line_id"]),
-                wh.add_missing(votes, "classifications", CLASSIFICATION_TABLE, ["line_id", "position"]))
+        return self.add_subjects(subject_docs), self.add_votes(vote_docs)
 
     # -- cross-match -----------------------------------------------------
     def staged(self, spec: CatalogSpec) -> DataFrame:

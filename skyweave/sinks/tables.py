@@ -7,6 +7,8 @@ target first so a rerun never adds a row twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +111,20 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Put ``df`` in the place of a table that it may have been read from.
+
+        The rows are written once, to a new folder, which then takes the table's
+        name.  The former version is kept under ``_former``.
+        """
+        mark = uuid.uuid4().hex[:12]
+        df.write.parquet(self.path(f"_new/{name}-{mark}"))
+        fs, here = self._fs_path(name)
+        new, former = (self._fs_path(f"{folder}/{name}-{mark}")[1] for folder in ("_new", "_former"))
+        fs.mkdirs(former.getParent())
+        if not (fs.rename(here, former) and fs.rename(new, here)):
+            raise OSError(f"could not replace {self.path(name)}; its versions are in {former} and {new}")
+
 
 def create_tables(warehouse: Warehouse, tables: dict[str, T.StructType]) -> None:
     """Create every table in ``tables`` that does not exist yet, empty and
