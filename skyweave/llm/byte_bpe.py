@@ -15,7 +15,8 @@ import codecs
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import batched, chain
 
 import pyarrow as pa
 import regex
@@ -32,7 +33,6 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACES + r"\p{L}\p{
 REMEMBERED = 150_000
 CACHED_MOVES = 400_000
 START, TOKEN, NO_MOVES = -1, -1, {}
-READ_AHEAD = 256
 BLOCK = 1 << 16
 
 
@@ -42,10 +42,13 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in content.splitlines() if line)}
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Encode a short piece by merging the lowest-ranked neighbours, leftmost first."""
+def merge(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[int]:
+    """Encode a short piece by merging the lowest-ranked neighbours, leftmost first.
+
+    Merging ends early when ``least`` parts are left.
+    """
     parts = [piece[i:i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
+    while len(parts) > least:
         rank, at = min((ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
         if rank == 1 << 60:
             break
@@ -65,6 +68,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.beyond = max(ranks.values()) + 1
         self.root: dict = {}
         for token, rank in ranks.items():
             node = self.root
@@ -73,16 +77,41 @@ class Transducer:
             node[TOKEN] = rank
         self.moves: dict[int, dict[int, bool]] = {}
         self.known = 0
+        self.halves: dict[int, list[int]] = {}
+
+    def _halves(self, token: int) -> list[int]:
+        """The two tokens whose merge gives this one; a single byte has itself alone."""
+        found = self.halves.get(token)
+        if found is None:
+            found = self.halves[token] = merge(self.bytes_of[token], self.ranks, least=2)
+        return found
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the two tokens' joined bytes gives them back.
+
+        Their merges are undone, the latest first.  At each point the parts that
+        touch must have no merge of their own that would have come earlier.
+        """
+        limit = self.beyond
+        while True:
+            if self.ranks.get(self.bytes_of[left] + self.bytes_of[right], limit) < limit:
+                return False
+            before, after = self._halves(left), self._halves(right)
+            if len(before) == 2 and (left > right or len(after) == 1):
+                limit, left = left, before[1]
+            elif len(after) == 2:
+                # Of equal merges the one further left comes first.
+                limit, right = right + 1, after[0]
+            else:
+                return True
 
     def _fit(self, before: int, token: int) -> bool:
-        """Whether merging the two tokens' joined bytes gives them back."""
+        """Whether the token can follow; merging never gives some tokens at all."""
         if self.known >= CACHED_MOVES:
             self.moves.clear()
             self.known = 0
         self.known += 1
-        left = [] if before == START else [before]
-        joined = b"".join(self.bytes_of[t] for t in (*left, token))
-        fit = merge(joined, self.ranks) == [*left, token]
+        fit = len(self._halves(token)) <= 2 and (before == START or self._stay_apart(before, token))
         self.moves.setdefault(before, {})[token] = fit
         return fit
 
@@ -92,15 +121,13 @@ class Transducer:
         if whole is not None:
             return [whole]
         taken, passed, closed = [], [], set()
-        at, before = 0, START
-        while at < len(piece):
-            options, node = [], self.root
-            for end, byte in enumerate(piece[at:at + READ_AHEAD], at + 1):
-                node = node.get(byte)
-                if node is None:
-                    break
-                if TOKEN in node:
-                    options.append((node[TOKEN], end))
+        at, before, size = 0, START, len(piece)
+        while at < size:
+            options, node, end = [], self.root, at
+            while end < size and (node := node.get(piece[end])):
+                end += 1
+                if (token := node.get(TOKEN)) is not None:
+                    options.append((token, end))
             while True:
                 moves, found = self.moves.get(before, NO_MOVES), False
                 while options and not found:
@@ -131,7 +158,12 @@ class Encoder:
         self.odd_gap = re.compile(r" \s").search
         self.at_words = re.compile(f" (?=[^{SPACES}])").split
         self.pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), REMEMBERED)
-        self.words = Recent(lambda word: self.piecewise(f" {word}"), REMEMBERED)
+        self.words = Recent(self._word, REMEMBERED)
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        """The ids of a word after a space; letters alone are one piece."""
+        spaced = f" {word}"
+        return tuple(self.transducer.encode(spaced.encode()) if word.isalpha() else self.piecewise(spaced))
 
     def piecewise(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
@@ -144,15 +176,16 @@ class Encoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: bytes) -> Encoder:
+    """This Python worker's encoder, which keeps its moves and caches from task to task."""
+    return Encoder(read_ranks(vocabulary))
+
+
 def decode_bytes(ids: Iterable[int], token_bytes: dict[int, bytes]) -> Iterator[bytes]:
     """The bytes of a stream of ids, some tens of thousands of tokens at a time."""
-    block = []
-    for token in ids:
-        block.append(token_bytes[token])
-        if len(block) == BLOCK:
-            yield b"".join(block)
-            block = []
-    yield b"".join(block)
+    for block in batched(ids, BLOCK):
+        yield b"".join(map(token_bytes.__getitem__, block))
 
 
 def decode_text(ids: Iterable[int], token_bytes: dict[int, bytes]) -> Iterator[str]:
@@ -178,7 +211,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches):
-        encoder = Encoder(read_ranks(shared.value))
+        encoder = worker_encoder(shared.value)
         token_bytes = encoder.transducer.bytes_of
         decimals = {token: str(token) for token in token_bytes}
         for batch in batches:

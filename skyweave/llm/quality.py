@@ -9,6 +9,8 @@ around the quartiles of its texts, and only texts far outside a band are rejecte
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import tiktoken
@@ -90,6 +92,12 @@ class Fertility:
         return len(text) / len(ids), float(self.partial[ids].mean()), float(entropy)
 
 
+@lru_cache(maxsize=1)
+def worker_fertility(vocabulary: bytes) -> Fertility:
+    """This Python worker's vocabulary, read once for all of its tasks."""
+    return Fertility(vocabulary)
+
+
 def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text",
                   language_column: str = "lang") -> DataFrame:
     """Judge every whole text.
@@ -108,7 +116,7 @@ def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     measures = ["chars_per_token", "byte_share", "token_entropy"]
 
     def run(batches):
-        fertility = Fertility(shared.value)
+        fertility = worker_fertility(shared.value)
         for part in slices(batches, "text"):
             found = text_statistics(part.column("text"))
             failed = ((found["n_words"] < LEAST_WORDS)
