@@ -2,11 +2,13 @@
 
 1. Each text becomes its set of distinct shingles.  Texts with equal sets form
    one class; the steps below see one member of each.
-2. A sketch of 128 min-wise hashes per set finds similar texts: texts that share
-   one of 24 pairs of hashes point at the smallest such text, and if three fifths of
-   the two sketches agree, both belong to one family.  A pair of sets at 80 % fails
-   that test with a chance below one in ten million.  Two similar texts that are both
-   less like the smallest text wherever they meet can be missed.
+2. A sketch of 128 min-wise hashes per set finds similar texts.  Texts that agree in
+   one of 32 runs of four hashes share a bucket.  If three fifths of two sketches
+   agree, both texts belong to one family.  Each text is first tested against the
+   smallest of its bucket.  Where that leaves a bucket in several families, every
+   text outside the largest of them is tested against the whole bucket, so all pairs
+   that could still join two families are seen.  A pair of sets at 80 % shares no
+   bucket, or fails the test, with a chance of about one in ten million.
 3. A family is cut into groups of bounded size.  A group holds the union of its
    members' shingles with their members.  A text whose overlap with that union
    is too small to reach the threshold is ruled out in one comparison; the group
@@ -31,12 +33,12 @@ from skyweave.llm.text_arrays import mix, random_odd, slices, span_hashes, split
 from skyweave.operators.neighbors import connected_components
 
 SHINGLE = 5
-BANDS = 24
 HASHES = 128
 ALIKE = 77
 GROUP_TEXTS = 256
 GROUP_SHINGLES = 1 << 20
 LEADERS = 16
+BUCKET_TEXTS = 1024
 COLUMNS = 4096
 
 _FLIPS, _FACTORS = random_odd(HASHES, 5), random_odd(HASHES, 11)
@@ -92,6 +94,23 @@ def _alike(batches):
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= ALIKE))
 
 
+def _alike_between(group: pa.Table) -> pa.Table:
+    """Pairs of an asking and an asked text with different labels whose sketches agree.
+
+    An asking text is paired with one text of each label at most.
+    """
+    ids, labels, asks = (group.column(c).to_numpy() for c in ("id", "label", "asks"))
+    sketches = group.column("bands").combine_chunks().flatten().to_numpy().view(np.uint32).reshape(len(ids), -1)
+    asked = np.flatnonzero(~asks)
+    out = []
+    for i in np.flatnonzero(asks):
+        others = asked[labels[asked] != labels[i]]
+        alike = others[(sketches[others] == sketches[i]).sum(axis=1) >= ALIKE]
+        out += [(ids[i], ids[alike[at]]) for at in np.unique(labels[alike], return_index=True)[1]]
+    a, b = zip(*out) if out else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first set of its component within the group.
 
@@ -203,17 +222,43 @@ def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
 def _families(distinct: DataFrame) -> DataFrame:
     """(id, family, texts, groups, group) of the texts that have similar ones."""
-    bands = distinct.select("id", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "value"))
-    leaders = (bands.groupBy("band", "value").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+    runs = F.transform(F.sequence(F.lit(0), F.lit(HASHES // 4 - 1)),
+                       lambda i: F.xxhash64(i, F.get("bands", 2 * i), F.get("bands", 2 * i + 1)))
+    buckets = distinct.select("id", F.explode(runs).alias("bucket"))
+    leaders = (buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("last"))
                .where("b < last").drop("last"))
-    pairs = (bands.join(leaders, ["band", "value"]).where("id > b")
-             .select(F.col("id").alias("a"), "b").distinct())
+    # Stored, so that Spark can split the joins when very many texts share a bucket.
+    shared = stored(buckets.join(leaders, "bucket"), "shared-buckets")
     held = distinct.select("id", "bands")
-    pairs = (pairs.join(held.toDF("a", "a_bands"), "a").join(held.toDF("b", "b_bands"), "b")
-             .mapInArrow(_alike, "a long, b long"))
+    pairs = shared.where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    pairs = stored(pairs.join(held.toDF("a", "a_bands"), "a").join(held.toDF("b", "b_bands"), "b")
+                   .mapInArrow(_alike, "a long, b long"), "leader-pairs")
+    pairs = pairs.unionByName(_pairs_between(shared.select("id", "bucket"), held, connected_components(pairs)))
     family = connected_components(pairs).select(F.col("vertex").alias("id"), F.col("label").alias("family"))
     sizes = (family.join(distinct.select("id", "n_shingles"), "id").groupBy("family")
              .agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")))
     groups = F.greatest(F.ceil(F.col("texts") / GROUP_TEXTS), F.ceil(F.col("shingles") / GROUP_SHINGLES))
     return (family.join(sizes.select("family", "texts", groups.alias("groups")), "family")
             .withColumn("group", F.pmod(F.xxhash64("id"), "groups")))
+
+
+def _pairs_between(shared: DataFrame, held: DataFrame, labels: DataFrame) -> DataFrame:
+    """Alike texts (a, b) of one bucket that have different labels so far."""
+    placed = (shared.join(labels.select(F.col("vertex").alias("id"), "label"), "id", "left")
+              .withColumn("label", F.coalesce("label", "id")))
+    counts = placed.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+    mixed = (counts.groupBy("bucket")
+             .agg(F.max_by("label", F.struct("n", "label")).alias("core"), F.sum("n").alias("texts"),
+                  F.max("n").alias("inside"), F.count("*").alias("labels")).where("labels > 1")
+             .select("bucket", "core", F.ceil(F.col("texts") / BUCKET_TEXTS).alias("parts"),
+                     F.ceil((F.col("texts") - F.col("inside")) / BUCKET_TEXTS).alias("rooms")))
+    met = stored(placed.join(mixed, "bucket"), "mixed-buckets")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.col(n))
+    asking = met.where("label != core").withColumn("room", own("rooms", 3)).withColumn("part", every("parts"))
+    asked = met.withColumn("part", own("parts", 4)).withColumn("room", every("rooms"))
+    columns = ["id", "label", "bucket", "room", "part"]
+    both = (asking.select(*columns, F.lit(True).alias("asks"))
+            .unionByName(asked.select(*columns, F.lit(False).alias("asks"))).join(held, "id"))
+    return stored(both.groupBy("bucket", "room", "part").applyInArrow(_alike_between, "a long, b long").distinct(),
+                  "bucket-pairs")
