@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.session import checkpoint_root
+
 # Ship this module's task code by value, so Python workers need only
 # pandas, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,11 +37,12 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 
 def _summarise(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, rows = pd.Series(dtype="int64"), 0
         for pdf in batches:
+            rows += len(pdf)
             batch = pdf["key"].value_counts()
             summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64")})
+        yield pd.DataFrame({"key": [*summary.index.astype(str), None], "count": [*summary.values.astype("int64"), rows]})
     return run
 
 
@@ -51,12 +54,23 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
     estimate is at most the true count and at least the true count minus
     N / (k + 1).  The result holds at most ``k`` rows per task.
     """
-    keys = df.select(F.col(key).cast("string").alias("key")).where(F.col("key").isNotNull())
-    partial = keys.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    return _summary(df, key, k).where(F.col("key").isNotNull())
+
+
+def _summary(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The merged estimates, and the number of all rows under a null key."""
+    partial = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def top_heavy_hitters(df: DataFrame, key: str, n: int = 20, k: int = 2000) -> DataFrame:
-    """The ``n`` largest estimates, by a distributed top-n."""
-    hh = heavy_hitters(df, key, k)
-    return hh.orderBy(F.col("count").desc(), F.col("key")).limit(n)
+def top_heavy_hitters(df: DataFrame, key: str, n: int = 20, k: int = 2000, share: float = 0.009) -> DataFrame:
+    """The ``n`` largest estimates and all others above ``share`` of the rows.
+
+    The summary is checkpointed, so the rows are read once.
+    """
+    checkpoint_root(df.sparkSession)
+    found = _summary(df, key, k).checkpoint()
+    rows = found.where(F.col("key").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    found = found.where(F.col("key").isNotNull())
+    top = found.orderBy(F.col("count").desc(), F.col("key")).limit(n)
+    return top.unionByName(found.where(F.col("count") > share * rows)).distinct()

@@ -36,14 +36,7 @@ def test_top_subjects_sketch_is_close_to_exact(spark, small):
     total = votes.count()
     exact = {r["ddid"]: r["count"] for r in votes.groupBy("ddid").count().collect()}
     heavy = [d for d, n in exact.items() if n > 0.01 * total]
-    if len(heavy) <= 20:
-        assert set(heavy) <= set(est)
-    else:
-        # More subjects pass 1% than rows are returned: the largest must be kept.
-        floor = min(est.values())
-        for d in heavy:
-            if exact[d] > floor + 0.001 * total:
-                assert d in est
+    assert set(heavy) <= set(est) and len(est) >= min(20, len(exact))
     for d, e in est.items():
         assert e <= exact[d] + 0.001 * total and exact[d] - e <= 0.001 * total
 
