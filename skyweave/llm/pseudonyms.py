@@ -25,7 +25,7 @@ LETTERS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWX
            "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"]
 HEX = ["0123456789abcdef"]
 
-FOUND = re.compile(
+PATTERN = (
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}(?=@(?:[\w-]+\.)+[^\W\d_]{2,}))"
     r"|(?P<key>\bAKIA(?=[0-9A-Z]{16}\b))"
     r"|(?P<secret>(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
@@ -37,10 +37,22 @@ FOUND = re.compile(
     r"|(?P<address>(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9]))"
     r"|(?P<social>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
     r"|(?P<card>(?<![0-9.])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9]))")
+FOUND = re.compile(PATTERN)
+# Each kind alone, for places where another kind's match isn't valid.
+KINDS = [re.compile(part) for part in re.split(r"\|(?=\(\?P<)", PATTERN)]
+TOKEN = re.compile(r"\w+|\W")
 SECRET = re.compile(r"[\w+/-]+")
 DATES = {"-": "%Y-%m-%d", "/": "%m/%d/%Y", ".": "%d.%m.%Y"}
 
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:PT,ST 26:IS,TR 27:FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split())
+    for country in countries.split(",")}
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that makes a card number valid."""
     doubled = (int(d) * (2 - i % 2) for i, d in enumerate(reversed(digits)))
@@ -142,6 +154,26 @@ class Pseudonyms:
         hexadecimal = kind == "secret" and not value.strip("0123456789abcdef")
         return self.characters(value, kind, HEX if hexadecimal else LETTERS)
 
+    def _other(self, text: str, start: int, failed: re.Match) -> tuple[int, str | None]:
+        """End and pseudonym of another value that starts where a match wasn't valid.
+
+        Without one, the end of the first token there and None.
+        """
+        for pattern in KINDS:
+            match = pattern.match(text, start)
+            if not match or match.lastgroup in ("secret", "key"):
+                continue
+            kind, value = match.lastgroup, match[0]
+            values = [value] if kind != failed.lastgroup else []
+            if kind == "iban":
+                # The match may have taken words that follow the number.
+                values = [value[:i] for i in range(len(value), 0, -1) if value[i:i + 1] in ("", " ")]
+                values.sort(key=lambda v: len(v.replace(" ", "")) != IBAN_LENGTHS.get(v[:2]))
+            for value in values:
+                if (new := self.replace(kind, value)) is not None:
+                    return start + len(value), new
+        return TOKEN.match(text, start).end(), None
+
     def text(self, text: str) -> tuple[str, int]:
         """The text with its personal values replaced, and how many there were."""
         out, at, count = [], 0, 0
@@ -150,6 +182,8 @@ class Pseudonyms:
             if kind in ("secret", "key"):
                 start, end = end, SECRET.match(text, end).end()
             new = self.replace(kind, text[start:end])
+            if new is None:
+                end, new = self._other(text, start, match)
             out += [text[at:start], text[start:end] if new is None else new]
             count += new is not None
             at = end
