@@ -3,8 +3,8 @@
 Public tokenizers split text like that they were made from into few, varied
 tokens.  Symbols, wrongly decoded bytes and endless repetition show as few
 characters per token, many tokens that are only part of a character, and low
-token entropy.  Languages differ in all three, so each language has its own band
-around the quartiles of its texts, and only texts far outside a band are rejected.
+token entropy.  Languages differ in all three, so each language has its own bands.
+They are measured from the median and the upper quartile, which poor texts move least.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from skyweave.llm.text_arrays import _BYTE, GAP, add_up, mix, random_odd, slices
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-BAND_WIDTH = 4.0
-# No band is narrower than this share of its median on either side.
-LEAST_MARGIN = 0.15
-MOST_BYTE_SHARE = 0.5
+# How far a band reaches from its median, in distances from there to the upper quartile.
+BAND_WIDTHS = {"chars_per_token": 7.0, "byte_share": 7.0, "token_entropy": 5.0}
+# No band is narrower than this, as a share of the median or, for byte_share, of all tokens.
+LEAST_MARGIN = 0.05
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _OWNER = random_odd(1, 23)[0]
@@ -113,7 +113,7 @@ def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[id_column].dataType.simpleString()
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measures = ["chars_per_token", "byte_share", "token_entropy"]
+    measures = list(BAND_WIDTHS)
 
     def run(batches):
         fertility = worker_fertility(shared.value)
@@ -135,13 +135,13 @@ def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     rated = stored(rows.mapInArrow(run, schema), "text-measures")
 
     quartiles = rated.where("not base_failed").groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_q") for m in measures))
+        *(F.percentile_approx(m, [0.5, 0.75], 10_000).alias(f"{m}_q") for m in measures))
     inside = F.lit(True)
     for m in measures:
         q = F.col(f"{m}_q")
-        margin = F.greatest(BAND_WIDTH * (q[2] - q[0]), LEAST_MARGIN * q[1])
-        inside = inside & (F.col(m) >= q[0] - margin) if m != "byte_share" else (
-            inside & ((F.col(m) <= q[2] + margin) | (F.col(m) <= MOST_BYTE_SHARE)))
+        least = F.lit(LEAST_MARGIN) * (F.lit(1) if m == "byte_share" else q[0])
+        margin = F.greatest(BAND_WIDTHS[m] * (q[1] - q[0]), least)
+        inside = inside & (F.col(m) <= q[0] + margin if m == "byte_share" else F.col(m) >= q[0] - margin)
     judged = rated.join(quartiles.withColumnRenamed("lang", "band"), F.col("lang").eqNullSafe(F.col("band")), "left")
     return judged.select(F.col("id").alias(id_column), *counts, "base_failed", *measures,
                          (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
