@@ -4,7 +4,9 @@ Public tokenizers split text like that they were made from into few, varied
 tokens.  Symbols, wrongly decoded bytes and endless repetition show as few
 characters per token, many tokens that are only part of a character, and low
 token entropy.  Languages differ in all three, so each language has its own bands.
-They are measured from the median and the upper quartile, which poor texts move least.
+They are measured from the median and the upper quartile, which poor texts move least,
+and all sources weigh the same, so one large source of poor texts can't widen a band.
+Languages with few texts use the bands of their script.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.llm.byte_bpe import SPLIT, read_ranks
@@ -27,9 +29,17 @@ MOST_REPEATED_PERCENT = 50
 BAND_WIDTHS = {"chars_per_token": 7.0, "byte_share": 7.0, "token_entropy": 5.0}
 # No band is narrower than this, as a share of the median or, for byte_share, of all tokens.
 LEAST_MARGIN = 0.05
+# Languages with fewer texts have no bands of their own.
+LEAST_TEXTS = 50
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _OWNER = random_odd(1, 23)[0]
+# The script that a letter's first byte in UTF-8 tells; 0 where it tells none.
+_SCRIPT = np.zeros(256, np.uint8)
+for _number, _spans in enumerate(["AZ az \xc3\xc9", "\xce\xcf", "\xd0\xd4", "\xd6\xd7", "\xd8\xdb", "\xe0\xe0",
+                                  "\xe3\xe9", "\xea\xed"], 1):
+    for _first, _last in _spans.split():
+        _SCRIPT[ord(_first):ord(_last) + 1] = _number
 
 
 def _within(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -69,6 +79,18 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
+def main_scripts(column: pa.Array) -> np.ndarray:
+    """The number of each text's most frequent script."""
+    texts = split_words(column)
+    script = _SCRIPT[texts.data]
+    most, out = np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
+    for number in np.flatnonzero(np.bincount(script, minlength=2)[1:]) + 1:
+        letters = add_up(script == number, texts.bounds)
+        out[letters > most] = number
+        most = np.maximum(most, letters)
+    return out
+
+
 class Fertility:
     """Measures how a vocabulary splits a text."""
 
@@ -98,8 +120,25 @@ def worker_fertility(vocabulary: bytes) -> Fertility:
     return Fertility(vocabulary)
 
 
+def _bands(good: DataFrame, key: str) -> DataFrame:
+    """(key, texts, and per measure its median and upper quartile), all sources of a key weighing the same."""
+    sizes = good.groupBy(key, "source").agg(F.count("*").alias("size"))
+    pairs = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.round(m, 4).alias("value")) for m in BAND_WIDTHS)))
+    values = (good.select(key, "source", pairs.alias("pair")).groupBy(key, "source", "pair").count()
+              .join(sizes, [key, "source"]).groupBy(key, "pair.measure", "pair.value")
+              .agg(F.sum(F.col("count") / F.col("size")).alias("weight")))
+    every = Window.partitionBy(key, "measure")
+    upto = every.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Sums of fractions may end just below the whole.
+    values = values.withColumn("share", F.sum("weight").over(upto) / F.sum("weight").over(every) + 1e-9)
+    bands = values.groupBy(key).agg(*(
+        F.array(*(F.min(F.when((F.col("measure") == m) & (F.col("share") >= q), F.col("value"))) for q in (0.5, 0.75)))
+        .alias(f"{m}_{key}") for m in BAND_WIDTHS))
+    return bands.join(sizes.groupBy(key).agg(F.sum("size").alias(f"{key}_texts")), key)
+
+
 def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text",
-                  language_column: str = "lang") -> DataFrame:
+                  language_column: str = "lang", source_column: str = "source") -> DataFrame:
     """Judge every whole text.
 
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -108,7 +147,7 @@ def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     repeated three-word windows; they have no token measures.  Others are kept
     unless a measure lies outside their language's band.  Null texts count as
     empty, texts without a language share a band, and repeated rows are judged
-    each.  Other columns are ignored.
+    each.  Without a source column all texts count as one source.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[id_column].dataType.simpleString()
@@ -124,24 +163,28 @@ def score_quality(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
             rated = [(None,) * 3 if bad else fertility.measure(text.as_py().decode("utf-8", "replace"))
                      for bad, text in zip(failed, part.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("lang"), *(pa.array(found[c], pa.int64()) for c in counts),
+                [part.column("id"), part.column("lang"), part.column("source"),
+                 pa.array(main_scripts(part.column("text")), pa.int64()), *(pa.array(found[c], pa.int64()) for c in counts),
                  pa.array(failed), *(pa.array([r[i] for r in rated], pa.float64()) for i in range(3))],
-                ["id", "lang", *counts, "base_failed", *measures])
+                ["id", "lang", "source", "script", *counts, "base_failed", *measures])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("lang"),
+    name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_column).alias("id"), name(language_column).alias("lang"),
+                       (name(source_column) if source_column in docs.columns else F.lit("")).alias("source"),
                        F.col(text_column).cast("binary").alias("text"))
-    schema = ", ".join([f"id {kind}", "lang string", *(f"{c} long" for c in counts), "base_failed boolean",
+    schema = ", ".join([f"id {kind}", "lang string", "source string", "script long", *(f"{c} long" for c in counts), "base_failed boolean",
                         *(f"{m} double" for m in measures)])
     rated = stored(rows.mapInArrow(run, schema), "text-measures")
 
-    quartiles = rated.where("not base_failed").groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.5, 0.75], 10_000).alias(f"{m}_q") for m in measures))
+    good = rated.where("not base_failed")
     inside = F.lit(True)
     for m in measures:
-        q = F.col(f"{m}_q")
+        q = F.when(F.col("lang_texts") >= LEAST_TEXTS, F.col(f"{m}_lang")).otherwise(F.col(f"{m}_script"))
         least = F.lit(LEAST_MARGIN) * (F.lit(1) if m == "byte_share" else q[0])
         margin = F.greatest(BAND_WIDTHS[m] * (q[1] - q[0]), least)
         inside = inside & (F.col(m) <= q[0] + margin if m == "byte_share" else F.col(m) >= q[0] - margin)
-    judged = rated.join(quartiles.withColumnRenamed("lang", "band"), F.col("lang").eqNullSafe(F.col("band")), "left")
+    # Broadcast, since one language may hold most of the texts.
+    judged = (rated.join(F.broadcast(_bands(good, "lang")), "lang", "left")
+              .join(F.broadcast(_bands(good, "script")), "script", "left"))
     return judged.select(F.col("id").alias(id_column), *counts, "base_failed", *measures,
                          (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
