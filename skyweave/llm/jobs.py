@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.llm.byte_bpe import encode_texts
+from skyweave.llm.collocations import mine_phrases
 from skyweave.llm.jaccard_join import near_duplicate_groups
+from skyweave.llm.lexical_search import best_documents
 from skyweave.llm.mixing import mix_sources
 from skyweave.llm.pseudonyms import pseudonymise
 from skyweave.llm.quality import score_quality
 from skyweave.llm.repeated_passages import remove_repeated_passages
+from skyweave.llm.sharding import place_in_shards
 from skyweave.llm.token_counts import count_tokens
 from skyweave.llm.vector_search import top_k
 from skyweave.llm.warc import archive_round_trip
@@ -80,3 +83,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     return remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, with bytes, tokens and rows spread evenly over all shards."""
+    placed = place_in_shards(_table(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item by the terms they share."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return mine_phrases(_table(spark, folder, "documents"))

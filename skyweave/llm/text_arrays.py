@@ -90,14 +90,14 @@ class Texts:
         return np.arange(len(owner)) - before[owner] + self.word_bounds[owner], owner
 
 
-def split_words(column: pa.Array) -> Texts:
-    """The texts of a binary column; null counts as empty."""
+def split_words(column: pa.Array, gap: np.ndarray = GAP) -> Texts:
+    """The texts of a binary column, split at the bytes that ``gap`` marks; null counts as empty."""
     column = column.fill_null(b"").cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = ~GAP[data]
+    inside = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     first, last = inside.copy(), inside.copy()
