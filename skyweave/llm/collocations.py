@@ -26,8 +26,8 @@ from skyweave.llm.text_arrays import mix, slices, split_words
 LONGEST = 5
 LEAST = 100
 BEST = 2000
-WORDS_AT_ONCE = 1 << 21
-SLICE = 8 << 20
+COUNTS_AT_ONCE = 1 << 19
+WORDS_AT_ONCE = 1 << 20
 # Bits of the filter that knows all frequent words, and some of the others.
 FILTER_BITS = 1 << 26
 # Bits that the first words of a phrase give to its place in the order of prefixes.
@@ -55,17 +55,41 @@ def _words(part: pa.RecordBatch):
     return texts, language, languages.dictionary, keys, joined
 
 
+def _spelling(texts, first: np.ndarray) -> pa.Array:
+    """The given words of some texts, A-Z in lower case."""
+    starts, lengths = texts.starts[first], texts.ends[first] - texts.starts[first]
+    ends = np.append(0, np.cumsum(lengths))
+    data = texts.data[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
+    data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(lang, key, word, n): how often each language's texts (lang, text) have each word."""
+    names = ["lang", "key", "word", "n"]
+
+    def add_up(held: list) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        _, first, same = np.unique(table.column("key").to_numpy(), return_index=True, return_inverse=True)
+        total = np.zeros(len(first), np.int64)
+        np.add.at(total, same, table.column("n").to_numpy())
+        table = table.take(pa.array(first)).combine_chunks()
+        return pa.RecordBatch.from_arrays([*(table.column(c).combine_chunks() for c in names[:3]), pa.array(total)], names)
+
     def run(batches):
-        for part in slices(batches, "text", SLICE):
-            texts, language, names, keys, _ = _words(part)
+        held, size = [], 0
+        for part in slices(batches, "text"):
+            texts, language, languages, keys, _ = _words(part)
             found, first, n = np.unique(keys, return_index=True, return_counts=True)
-            data = texts.data.tobytes()
-            words = [data[a:b].lower() for a, b in zip(texts.starts[first].tolist(), texts.ends[first].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(language[first])), pa.array(found.view(np.int64)), pa.array(words, pa.binary()),
-                 pa.array(n, pa.int64())], ["lang", "key", "word", "n"])
+            held.append(pa.RecordBatch.from_arrays(
+                [languages.take(pa.array(language[first])), pa.array(found.view(np.int64)), _spelling(texts, first),
+                 pa.array(n, pa.int64())], names))
+            size += len(found)
+            if size >= COUNTS_AT_ONCE:
+                yield add_up(held)
+                held, size = [], 0
+        if held:
+            yield add_up(held)
 
     return (texts.mapInArrow(run, "lang string, key long, word binary, n long").groupBy("lang", "key", "word")
             .agg(F.sum("n").alias("n")).withColumn("word", F.col("word").cast("string")))
@@ -114,7 +138,7 @@ def _rows(batches, bits: np.ndarray):
         keys, joined = (np.concatenate(part) for part in zip(*held))
         begins = _reaches(_in_filter(bits, keys), joined)
         return keys, begins, _places(keys, begins)
-    for part in slices(batches, "text", SLICE):
+    for part in slices(batches, "text"):
         _, _, _, keys, joined = _words(part)
         held.append((keys, joined))
         size += len(keys)
