@@ -21,6 +21,24 @@ def unit_vector(ra_deg, dec_deg) -> tuple[Column, Column, Column]:
     return F.cos(dec) * F.cos(ra), F.cos(dec) * F.sin(ra), F.sin(dec)
 
 
+def moved_vector(ra_deg, dec_deg, east_arcsec, north_arcsec) -> tuple[Column, Column, Column]:
+    """The unit vector reached from a position along the great circle that starts in a direction.
+
+    The way east and north is the true angle on the sky.  At a pole, directions are those of
+    the meridian that ``ra_deg`` names.
+    """
+    x, y, z = unit_vector(ra_deg, dec_deg)
+    ra, dec = (F.radians(_col(c).cast("double")) for c in (ra_deg, dec_deg))
+    east, north = _col(east_arcsec) * ARCSEC_RAD, _col(north_arcsec) * ARCSEC_RAD
+    way = F.sqrt(east * east + north * north)
+    # sin(way) / way, which tends to 1 for stars that stay where they are.
+    part = F.when(way > 0, F.sin(way) / way).otherwise(1.0)
+    along = (-F.sin(ra) * east - F.sin(dec) * F.cos(ra) * north,
+             F.cos(ra) * east - F.sin(dec) * F.sin(ra) * north,
+             F.cos(dec) * north)
+    return tuple(here * F.cos(way) + there * part for here, there in zip((x, y, z), along))
+
+
 def valid_position(ra_deg, dec_deg) -> Column:
     """Non-NULL, finite and on the sphere."""
     ra = _col(ra_deg).cast("double")

@@ -46,26 +46,30 @@ def cone_join(left: DataFrame, right: DataFrame, radius_arcsec: float = 1.0,
     Rows without a valid position are skipped.  The two inputs must not
     share column names.  Adds ``sep_arcsec`` (unrounded).
     """
-    c = chord_for_arcsec(radius_arcsec)
-    w = cell_side(radius_arcsec, cell_arcsec)
-    lcols, rcols = left.columns, right.columns
-    clash = set(lcols) & set(rcols)
+    clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"cone_join inputs share columns: {sorted(clash)}")
+    pairs = join_vectors(_with_vectors(left, left_ra, left_dec, "_l"), _with_vectors(right, right_ra, right_dec, "_r"),
+                         radius_arcsec, cell_arcsec)
+    return pairs.select(*left.columns, *right.columns, "sep_arcsec")
 
-    r = _with_vectors(right, right_ra, right_dec, "_r")
-    r = (r.withColumn("_cx", F.floor(F.col("_rx") / w))
-          .withColumn("_cy", F.floor(F.col("_ry") / w))
-          .withColumn("_cz", F.floor(F.col("_rz") / w)))
 
-    l = _with_vectors(left, left_ra, left_dec, "_l")
+def join_vectors(left: DataFrame, right: DataFrame, radius_arcsec: float,
+                 cell_arcsec: float | None = None) -> DataFrame:
+    """All pairs at most ``radius_arcsec`` apart of rows that carry unit vectors.
+
+    Those are ``_lx``, ``_ly``, ``_lz`` on the left and ``_rx``, ``_ry``, ``_rz`` on the right.
+    Keeps all columns and adds ``sep_arcsec`` (unrounded).
+    """
+    c = chord_for_arcsec(radius_arcsec)
+    w = cell_side(radius_arcsec, cell_arcsec)
     for axis in "xyz":
+        right = right.withColumn(f"_c{axis}", F.floor(F.col(f"_r{axis}") / w))
         v = F.col(f"_l{axis}")
-        l = l.withColumn(f"_c{axis}", F.explode(F.sequence(F.floor((v - c) / w), F.floor((v + c) / w))))
-
+        left = left.withColumn(f"_c{axis}", F.explode(F.sequence(F.floor((v - c) / w), F.floor((v + c) / w))))
     d2 = chord2("_lx", "_ly", "_lz", "_rx", "_ry", "_rz")
-    pairs = l.join(r, ["_cx", "_cy", "_cz"]).where(d2 <= c * c)
-    return pairs.select(*lcols, *rcols, chord2_to_arcsec(d2).alias("sep_arcsec"))
+    return (left.join(right, ["_cx", "_cy", "_cz"]).where(d2 <= c * c).drop("_cx", "_cy", "_cz")
+            .withColumn("sep_arcsec", chord2_to_arcsec(d2)))
 
 
 def _order_key(col: str):

@@ -160,3 +160,19 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     mid = ranked.join(bounds, group).where(
         (pos == F.floor((F.col("_n") - 1) / 2)) | (pos == F.floor(F.col("_n") / 2)))
     return mid.groupBy(group).agg(F.avg(value).alias("median"))
+
+
+def voter_sessions(votes: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sittings of each volunteer: votes that follow each other within less than the gap.
+
+    A vote exported again counts once, at its earliest time.
+    """
+    once = (votes.where("user_name is not null and vote_id is not null and created_at is not null")
+            .groupBy("user_name", "vote_id").agg(F.min("created_at").alias("t")))
+    # Windows also join when they only touch, so one that ends just short of the gap keeps it out.
+    gap = f"{gap_minutes * 60 - 1} seconds 999 milliseconds 999 microseconds"
+    sittings = once.groupBy("user_name", F.session_window("t", gap)).agg(
+        F.min("t").alias("started_at"), F.max("t").alias("ended_at"), F.count("*").alias("n_votes"))
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1_000_000
+    return sittings.select("user_name", "started_at", "ended_at", "n_votes",
+                           F.when(F.col("n_votes") > 1, seconds / (F.col("n_votes") - 1)).alias("seconds_per_vote"))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.cleaning import strip_ws
 from skyweave.functions.sky import named_position
 from skyweave.operators import crossmatch
+from skyweave.operators.pair_counts import pair_counts
 from skyweave.plans.run import CatalogRun
 from skyweave.plans.vote_jobs import find_orphan_subjects
 from skyweave.schemas import CATALOGS, HIP, URAT, AIS, HIP_MAIN, IPHAS, CatalogSpec
@@ -227,6 +230,24 @@ def friends_of_friends_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends_of_friends(run.positioned_sources(), 300.0)
 
 
+# Upper edges in degrees of the scales at which clustering is measured.
+CLUSTERING_SCALES = [0.01 * 2 ** i for i in range(10)]
+
+
+def sky_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs of sources lie at each angular scale, against an even spread over the sky."""
+    sources = CatalogRun(spark, data_dir).positioned_sources()
+    n = sources.count()
+    # The share of the sphere within an angle is the squared sine of half of it.
+    within = [0.0, *(math.sin(math.radians(edge) / 2) ** 2 for edge in CLUSTERING_SCALES)]
+    scales = spark.createDataFrame([(i, edge, n * (n - 1) / 2 * (within[i + 1] - within[i]))
+                                    for i, edge in enumerate(CLUSTERING_SCALES)], "bin int, upper_deg double, expected double")
+    n_pairs = F.coalesce("n_pairs", F.lit(0))
+    return scales.join(pair_counts(sources, CLUSTERING_SCALES), "bin", "left").select(
+        "bin", "upper_deg", n_pairs.alias("n_pairs"), "expected",
+        F.when(F.col("expected") > 0, n_pairs / F.col("expected") - 1).alias("clustering"))
+
+
 def match_separation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far best matches lie from their sources, per catalog.
 

@@ -558,6 +558,85 @@ def pairs_sql(catalog: str, sources: str = _SOURCES) -> str:
     return _pairs(catalog).replace("FROM (" + _SOURCES + ") s", "FROM (" + sources + ") s")
 
 
+def _separation(ra1: str, dec1: str, ra2: str, dec2: str) -> str:
+    """Great-circle separation in degrees of positions in degrees."""
+    half = lambda a, b: f"pow(sin(radians(({a}) - ({b})) / 2), 2)"
+    return (f"2 * degrees(asin(least(1, sqrt({half(dec1, dec2)} "
+            f"+ cos(radians({dec1})) * cos(radians({dec2})) * {half(ra1, ra2)}))))")
+
+
+_PLACED = ("SELECT designation, CAST(ra AS DOUBLE) AS ra, CAST(dec AS DOUBLE) AS dec FROM (" + _SOURCES + ") "
+           "WHERE ra IS NOT NULL AND dec IS NOT NULL")
+
+_URAT_PLACED = ("SELECT row_id, _RAJ2000 AS r, _DEJ2000 AS d FROM stage_urat "
+                "WHERE isfinite(_RAJ2000) AND isfinite(_DEJ2000)")
+
+# Motion by spherical trigonometry: the star goes ``way`` degrees in the direction ``turn``, east of north.
+MATCH_MOVING_SOURCES = (
+    "WITH s AS MATERIALIZED (" + _PLACED + "), c AS (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS catalog, row_id, _RAJ2000 AS r, _DEJ2000 AS d, "
+        + ", ".join(f"CASE WHEN isfinite({c}) THEN {c} ELSE 0 END * 10.5 / 3600000 AS {a}" for c, a in
+                    (("pmRA", "e"), ("pmDE", "n"))) + f" FROM stage_{name}" for name in ("hip", "urat"))
+    + "), w AS (SELECT *, sqrt(e * e + n * n) AS way, atan2(e, n) AS turn FROM c WHERE isfinite(r) AND isfinite(d)), "
+    "m AS (SELECT *, degrees(asin(greatest(-1, least(1, sin(radians(d)) * cos(radians(way)) "
+    "+ cos(radians(d)) * sin(radians(way)) * cos(turn))))) AS d2 FROM w), "
+    "t AS MATERIALIZED (SELECT *, r + degrees(atan2(sin(turn) * sin(radians(way)) * cos(radians(d)), "
+    "cos(radians(way)) - sin(radians(d)) * sin(radians(d2)))) AS r2 FROM m), "
+    "p AS (SELECT designation, catalog, row_id, round(3600 * " + _separation("ra", "dec", "r2", "d2") + ", 6) AS sep, "
+    "round(3600 * " + _separation("ra", "dec", "r", "d") + ", 6) AS unmoved FROM s JOIN t ON abs(dec - d2) < 0.0003 "
+    "WHERE 3600 * " + _separation("ra", "dec", "r2", "d2") + " <= 1) "
+    "SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY designation, catalog ORDER BY sep, row_id) = 1"
+)
+
+MATCH_PROBABILITY = (
+    "WITH s AS MATERIALIZED (" + _PLACED + "), c AS MATERIALIZED (" + _URAT_PLACED + "), "
+    "p AS MATERIALIZED (SELECT designation, row_id, 3600 * " + _separation("ra", "dec", "r", "d") + " AS sep "
+    "FROM s JOIN c ON abs(dec - d) < 0.084), "
+    "f AS (SELECT designation, (count(*) FILTER (sep > 5 AND sep <= 300) + 1) / (pi() * (300 * 300 - 25)) AS density "
+    "FROM p GROUP BY 1), "
+    "w AS (SELECT designation, row_id, exp(-2 * sep * sep) / (0.5 * pi() * density) AS w "
+    "FROM p JOIN f USING (designation) WHERE sep <= 5) "
+    "SELECT designation, row_id, w / (1 + sum(w) OVER (PARTITION BY designation)) AS p_match, "
+    "1 / (1 + sum(w) OVER (PARTITION BY designation)) AS p_none FROM w"
+)
+
+SKY_PAIR_COUNTS = (
+    "WITH s AS MATERIALIZED (" + _PLACED + "), "
+    "p AS (SELECT round(" + _separation("a.ra", "a.dec", "b.ra", "b.dec") + ", 9) AS sep "
+    "FROM s a JOIN s b ON a.designation < b.designation AND abs(a.dec - b.dec) < 5.2), "
+    "e AS (SELECT CAST(range AS INTEGER) AS bin, 0.01::DOUBLE * pow(2, range) AS up, "
+    "CASE WHEN range > 0 THEN up / 2 ELSE -1 END AS low FROM range(10)), "
+    "n AS (SELECT bin, up, greatest(low, 0) AS low, count(sep) AS n_pairs FROM e LEFT JOIN p ON sep > low AND sep <= up "
+    "GROUP BY ALL), "
+    "x AS (SELECT *, (SELECT count(*) * (count(*) - 1) / 2 FROM s) "
+    "* (pow(sin(radians(up) / 2), 2) - pow(sin(radians(low) / 2), 2)) AS expected FROM n) "
+    "SELECT bin, up AS upper_deg, n_pairs, expected, CASE WHEN expected > 0 THEN n_pairs / expected - 1 END FROM x"
+)
+
+REVIEWS_AS_OF_CONSENSUS = (
+    "WITH n AS (SELECT DISTINCT ddid, wise_id AS designation FROM (" + INGEST_SUBJECTS + ")), "
+    "v AS MATERIALIZED (SELECT DISTINCT designation, vote_id, classified_as AS given, received_at FROM (" + _LABELS + ") "
+    "JOIN (SELECT line_id, received_at FROM vote_docs) USING (line_id) JOIN n USING (ddid) "
+    "WHERE vote_id IS NOT NULL AND classified_as IS NOT NULL), "
+    "k AS MATERIALIZED (SELECT r.vote_id, v.vote_id AS known, given FROM review_votes r "
+    "JOIN v ON r.designation = v.designation AND v.received_at <= r.voted_at), "
+    "b AS (SELECT vote_id, given, count(DISTINCT known) AS n_votes FROM k GROUP BY 1, 2 "
+    "QUALIFY row_number() OVER (PARTITION BY vote_id ORDER BY count(DISTINCT known) DESC, given) = 1), "
+    "t AS (SELECT vote_id, count(DISTINCT known) AS n_known FROM k GROUP BY 1) "
+    "SELECT vote_id, designation, label, given AS consensus, coalesce(n_votes, 0), coalesce(n_known, 0) "
+    "FROM review_votes LEFT JOIN b USING (vote_id) LEFT JOIN t USING (vote_id)"
+)
+
+VOTER_SESSIONS = (
+    "WITH v AS (SELECT user_name, vote_id, min(created_at) AS t FROM (" + _VALID_VOTES + ") "
+    "WHERE user_name IS NOT NULL AND vote_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2), "
+    "g AS (SELECT *, coalesce(t - lag(t) OVER u >= INTERVAL 30 MINUTE, true) AS opens FROM v "
+    "WINDOW u AS (PARTITION BY user_name ORDER BY t, vote_id)), "
+    "s AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_name ORDER BY t, vote_id) AS sitting FROM g) "
+    "SELECT user_name, min(t), max(t), count(*), CASE WHEN count(*) > 1 "
+    "THEN (epoch_us(max(t)) - epoch_us(min(t))) / 1e6 / (count(*) - 1) END FROM s GROUP BY user_name, sitting"
+)
+
 ORACLES = {
     "build_source_catalog": BUILD_SOURCE_CATALOG,
     "clean_source_rows": CLEAN_SOURCE_ROWS,
@@ -611,4 +690,9 @@ ORACLES = {
     "composite_report_case_insensitive": COMPOSITE_REPORT_CASE_INSENSITIVE,
     "label_color_profile": LABEL_COLOR_PROFILE,
     "fit_photosphere_excess": FIT_PHOTOSPHERE_EXCESS,
+    "match_moving_sources": MATCH_MOVING_SOURCES,
+    "match_probability": MATCH_PROBABILITY,
+    "sky_pair_counts": SKY_PAIR_COUNTS,
+    "reviews_as_of_consensus": REVIEWS_AS_OF_CONSENSUS,
+    "voter_sessions": VOTER_SESSIONS,
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.functions.cleaning import ntz_as_instant
-from skyweave.operators import sketches, votes as vo
+from skyweave.operators import resampling, sketches, votes as vo
 from skyweave.sources.catalog_lines import clean_source_rows
 from skyweave.plans.run import CatalogRun
 from skyweave.sources.documents import parse_vote_docs
@@ -28,6 +28,16 @@ def subject_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return vo.subject_consensus(CatalogRun(spark, data_dir).labels)
 
 
+def consensus_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each subject's consensus is, had other volunteers voted."""
+    return resampling.consensus_intervals(CatalogRun(spark, data_dir).labels)
+
+
+def voter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each volunteer's sittings: votes less than half an hour apart, with their pace."""
+    return vo.voter_sessions(CatalogRun(spark, data_dir).votes)
+
+
 def orphan_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects naming no stored source: excluded sources versus unknown names."""
     return find_orphan_subjects(CatalogRun(spark, data_dir))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["wise_sources", "exclusion_lines", "subject_docs", "vote_docs", "stage_hip",
+TABLES = ["wise_sources", "exclusion_lines", "subject_docs", "vote_docs", "review_votes", "stage_hip",
           "stage_urat", "stage_ais", "stage_hip_main", "stage_iphas"]
 
 

@@ -5,13 +5,14 @@ import os
 
 import pytest
 
-from skyweave.plans import (catalog_jobs, ingest_jobs, match_jobs, photometry_jobs,
-                            report_jobs, vote_jobs)
+from skyweave.plans import (catalog_jobs, counterpart_jobs, ingest_jobs, match_jobs, photometry_jobs,
+                            report_jobs, review_jobs, vote_jobs)
 from skyweave.plans.reference_sql import ORACLES
 
 from .compare import diff, duck, spark_rows
 
-MODULES = [catalog_jobs, ingest_jobs, match_jobs, photometry_jobs, report_jobs, vote_jobs]
+MODULES = [catalog_jobs, counterpart_jobs, ingest_jobs, match_jobs, photometry_jobs, report_jobs, review_jobs,
+           vote_jobs]
 
 
 def _job(name):
