@@ -30,14 +30,23 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The table's folder: its newest committed version, if it was ever replaced."""
+        return max(self._versions(name), default=f"{self.root}/{name}")
 
-    def _fs_path(self, name: str):
+    def _versions(self, name: str) -> list[str]:
+        """Folders of committed replacements.  Spark writes the marker when all rows are in place."""
+        fs, committed = self._hadoop(f"{self.root}/_versions/{name}/*/_SUCCESS")
+        return [marker.getPath().getParent().toString() for marker in fs.globStatus(committed) or []]
+
+    def _hadoop(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hadoop_conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(hadoop_conf), p
 
+    def _fs_path(self, name: str):
+        return self._hadoop(self.path(name))
+
     def exists(self, name: str) -> bool:
         fs, p = self._fs_path(name)
         return fs.exists(p)
@@ -65,7 +74,8 @@ class Warehouse:
 
     def finished(self, name: str) -> bool:
         """Whether a write to the table was committed."""
-        return self.exists(f"{name}/_SUCCESS")
+        fs, marker = self._hadoop(f"{self.path(name)}/_SUCCESS")
+        return fs.exists(marker)
 
     def top_id(self, name: str, schema: T.StructType) -> int:
         """The largest stored id, or 0."""
@@ -114,16 +124,12 @@ class Warehouse:
     def replace(self, df: DataFrame, name: str) -> None:
         """Put ``df`` in the place of a table that it may have been read from.
 
-        The rows are written once, to a new folder, which then takes the table's
-        name.  The former version is kept under ``_former``.
+        The rows go to a new folder, which counts as the table once Spark has committed
+        it.  A stop before that changes nothing, and there is no moment without a table.
+        Former versions stay where they are, for readers that are still at them.
         """
-        mark = uuid.uuid4().hex[:12]
-        df.write.parquet(self.path(f"_new/{name}-{mark}"))
-        fs, here = self._fs_path(name)
-        new, former = (self._fs_path(f"{folder}/{name}-{mark}")[1] for folder in ("_new", "_former"))
-        fs.mkdirs(former.getParent())
-        if not (fs.rename(here, former) and fs.rename(new, here)):
-            raise OSError(f"could not replace {self.path(name)}; its versions are in {former} and {new}")
+        number = len(self._versions(name)) + 1
+        df.write.parquet(f"{self.root}/_versions/{name}/{number:08d}-{uuid.uuid4().hex[:12]}")
 
 
 def create_tables(warehouse: Warehouse, tables: dict[str, T.StructType]) -> None:
