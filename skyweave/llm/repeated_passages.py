@@ -8,7 +8,7 @@ of one word never pair up, since a run's length may differ beyond the passage.
 
 Every window of words is filed under one symbol inside it, which depends on the
 window's words alone.  Only windows whose symbol occurs in several documents can
-be repeats, and only those are compared word for word, by a hash of the window.
+be repeats, and only those are compared, by a 64-bit hash of each window's words.
 """
 
 from __future__ import annotations
@@ -126,15 +126,21 @@ def _mark(buckets: int, all_holders: bool, keys_of):
     return run
 
 
-def _answer(all_holders: bool):
+def _pairs(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and keys of a bucket's rows, one id for each key."""
+    flat = lambda column: bucket.column(column).combine_chunks().flatten().to_numpy()
+    return np.repeat(flat("ids"), flat("counts")), flat("keys")
+
+
+def _answer(buckets: int, all_holders: bool):
     """Of one bucket's keys, those that several documents hold, for each document.
 
-    Without ``all_holders`` the key's first document gets no answer.
+    Without ``all_holders`` the key's first document gets no answer.  Answers are packed
+    into one row for each bucket of documents that they go to.
     """
     def run(bucket: pa.Table) -> pa.Table:
         bucket = bucket.combine_chunks()
-        flat = lambda column: bucket.column(column).combine_chunks().flatten().to_numpy()
-        ids, keys = np.repeat(flat("ids"), flat("counts")), flat("keys")
+        ids, keys = _pairs(bucket)
         sizes = bucket.column("keys").combine_chunks().value_lengths().to_numpy()
         known = np.repeat(bucket.column("known").to_numpy(), sizes)
         order = np.lexsort((ids, keys, known))
@@ -144,20 +150,27 @@ def _answer(all_holders: bool):
         found = again | known
         if all_holders:
             found[:-1] |= again[1:]
-        order = np.argsort(ids[found], kind="stable")
-        ids, keys = ids[found][order], keys[found][order]
-        owners, at = np.unique(ids, return_index=True)
-        return pa.table({"id": owners, "keys": pa.ListArray.from_arrays(
-            pa.array(np.append(at, len(ids)), pa.int32()), pa.array(keys))})
+        ids, keys = ids[found], keys[found]
+        goal = mix(ids.astype(np.uint64)) % np.uint64(buckets)
+        return pa.Table.from_batches([_lists(goal.astype(np.int32), True, ids, keys)])
     return run
 
 
+def _by_document(bucket: pa.Table) -> pa.Table:
+    """All answers that one bucket of documents got, one row for each document."""
+    ids, keys = _pairs(bucket.combine_chunks())
+    order = np.argsort(ids, kind="stable")
+    owners, at = np.unique(ids[order], return_index=True)
+    return pa.table({"id": owners, "keys": pa.ListArray.from_arrays(
+        pa.array(np.append(at, len(ids)), pa.int32()), pa.array(keys[order]))})
+
+
 def _shared(texts: DataFrame, all_holders: bool, keys_of) -> DataFrame:
     """(id, keys): the keys of each text that other texts have too."""
     buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = texts.mapInArrow(_mark(buckets, all_holders, keys_of), MARKS)
-    return (marks.groupBy("bucket").applyInArrow(_answer(all_holders), "id long, keys array<long>")
-            .groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
+    return (marks.groupBy("bucket").applyInArrow(_answer(buckets, all_holders), MARKS)
+            .groupBy("bucket").applyInArrow(_by_document, "id long, keys array<long>"))
 
 
 def _keys(part: pa.RecordBatch, row_owner: np.ndarray, values: np.ndarray) -> np.ndarray:
