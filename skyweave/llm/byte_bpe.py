@@ -14,26 +14,26 @@ import base64
 import codecs
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.llm.recent import Recent
+from skyweave.llm.recent import Recent, keep_in_worker
 
 # Unicode white space, as the split pattern below means it.
 SPACES = r"\t-\r \x85\xa0  -     　"
 # The public split pattern of the rank files, with white space spelled out.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACES + r"\p{L}\p{N}]+"
          r"|[" + SPACES + r"]+(?![^" + SPACES + r"])|[" + SPACES + r"]+")
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 CACHED_MOVES = 400_000
 START, TOKEN, NO_MOVES = -1, -1, {}
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -150,53 +150,66 @@ class Transducer:
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of recent pieces and words."""
+    """Encodes texts; remembers recent pieces, and the ids of recent words as decimals."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT).findall
         self.odd_gap = re.compile(r" \s").search
         self.at_words = re.compile(f" (?=[^{SPACES}])").split
-        self.pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), REMEMBERED)
+        self.pieces = Recent(lambda piece: self.transducer.encode(piece.encode()), REMEMBERED // 8)
         self.words = Recent(self._word, REMEMBERED)
+        self.decoder = Decoder(self.transducer.bytes_of)
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> str:
         """The ids of a word after a space; letters alone are one piece."""
         spaced = f" {word}"
-        return tuple(self.transducer.encode(spaced.encode()) if word.isalpha() else self.piecewise(spaced))
+        return ",".join(map(str, self.transducer.encode(spaced.encode()) if word.isalpha() else self.piecewise(spaced)))
 
     def piecewise(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
 
+    def encode_spelt(self, text: str) -> tuple[np.ndarray, str]:
+        """The ids of a text, also as decimals joined by commas.
+
+        No piece spans a space that a word follows, so words stand alone.
+        """
+        first, *words = self.at_words(text) if text[-1:] == " " or self.odd_gap(text) else text.split(" ")
+        begin = [",".join(map(str, self.piecewise(first)))] if first else []
+        spelt = ",".join(chain(begin, map(self.words.__getitem__, words)))
+        return np.fromstring(spelt, np.int32, sep=","), spelt
+
     def encode(self, text: str) -> list[int]:
-        """The ids of a text.  No piece spans a space that a word follows, so words stand alone."""
-        words = self.at_words(text) if text[-1:] == " " or self.odd_gap(text) else text.split(" ")
-        ids = self.piecewise(words[0])
-        ids.extend(chain.from_iterable(map(self.words.__getitem__, words[1:])))
-        return ids
+        return self.encode_spelt(text)[0].tolist()
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(vocabulary: bytes) -> Encoder:
-    """This Python worker's encoder, which keeps its moves and caches from task to task."""
-    return Encoder(read_ranks(vocabulary))
+class Decoder:
+    """Turns streams of ids back into text."""
 
+    def __init__(self, bytes_of: dict[int, bytes]):
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.array([len(token) for token in tokens])
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
-def decode_bytes(ids: Iterable[int], token_bytes: dict[int, bytes]) -> Iterator[bytes]:
-    """The bytes of a stream of ids, some tens of thousands of tokens at a time."""
-    for block in batched(ids, BLOCK):
-        yield b"".join(map(token_bytes.__getitem__, block))
+    def text(self, ids: np.ndarray | list[int]) -> Iterator[str]:
+        """The text as it comes, some ten thousand tokens at a time.
 
+        A character split over tokens waits for its rest; bytes that are no UTF-8 become U+FFFD.
+        """
+        machine = codecs.getincrementaldecoder("utf-8")("replace")
+        for at in range(0, len(ids), BLOCK):
+            block = np.asarray(ids[at:at + BLOCK])
+            lengths = self.lengths[block]
+            ends = np.cumsum(lengths)
+            places = np.arange(ends[-1]) + np.repeat(self.starts[block] - ends + lengths, lengths)
+            yield machine.decode(self.data[places].tobytes())
+        yield machine.decode(b"", final=True)
 
-def decode_text(ids: Iterable[int], token_bytes: dict[int, bytes]) -> Iterator[str]:
-    """The text of a stream of ids as it comes; a character split over tokens waits for its rest.
 
-    Bytes that are no UTF-8 become U+FFFD.
-    """
-    machine = codecs.getincrementaldecoder("utf-8")("replace")
-    for block in decode_bytes(ids, token_bytes):
-        yield machine.decode(block)
-    yield machine.decode(b"", final=True)
+def worker_encoder(vocabulary: bytes) -> Encoder:
+    """This Python worker's encoder, which keeps its moves and caches from task to task."""
+    return keep_in_worker(Encoder, vocabulary, lambda: Encoder(read_ranks(vocabulary)))
 
 
 def encode_texts(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
@@ -204,32 +217,29 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     """Encode every whole text and decode it again.
 
     Returns (id, n_tokens, ids, ids_sha256, decoded_sha256): the ids, the digest
-    of their decimals joined by commas, and the digest of the bytes they decode
-    to.  A null text counts as empty and has no ids.  Other columns are ignored.
+    of their decimals joined by commas, and the digest of the text they decode to
+    in UTF-8.  A null text counts as empty and has no ids.  Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches):
         encoder = worker_encoder(shared.value)
-        token_bytes = encoder.transducer.bytes_of
-        decimals = {token: str(token) for token in token_bytes}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                counts, ids_out, digests, decoded = [], [], [], []
+                ids_out, digests, decoded = [], [], []
                 for text in part.column("text"):
-                    ids = encoder.encode(text.as_py() or "")
+                    ids, spelt = encoder.encode_spelt(text.as_py() or "")
+                    ids_out.append(ids)
+                    digests.append(hashlib.sha256(spelt.encode()).hexdigest())
                     digest = hashlib.sha256()
-                    for block in decode_bytes(ids, token_bytes):
-                        digest.update(block)
-                    counts.append(len(ids))
-                    ids_out.append(pa.array(ids, pa.int32()))
-                    digests.append(hashlib.sha256(",".join(map(decimals.__getitem__, ids)).encode()).hexdigest())
+                    for piece in encoder.decoder.text(ids):
+                        digest.update(piece.encode())
                     decoded.append(digest.hexdigest())
-                ends = pa.array([0, *counts], pa.int64()).to_numpy().cumsum()
+                counts = np.array([len(ids) for ids in ids_out])
                 ids_column = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.concat_arrays(ids_out or [pa.array([], pa.int32())]))
+                    pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.concatenate(ids_out)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(counts, pa.int64()), ids_column,
                      pa.array(digests, pa.string()), pa.array(decoded, pa.string())],

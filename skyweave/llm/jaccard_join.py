@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.llm.recent import free_worker
 from skyweave.llm.tables import stored
 from skyweave.llm.text_arrays import mix, random_odd, slices, span_hashes, split_words
 from skyweave.operators.neighbors import connected_components
@@ -75,6 +76,7 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches):
+    free_worker()
     for part in slices(batches, "text"):
         sets = shingle_sets(part.column("text"))
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]

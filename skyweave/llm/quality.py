@@ -11,8 +11,6 @@ Languages with few texts use the bands of their script.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import tiktoken
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.llm.byte_bpe import SPLIT, read_ranks
+from skyweave.llm.recent import keep_in_worker
 from skyweave.llm.tables import stored
 from skyweave.llm.text_arrays import _BYTE, GAP, add_up, mix, random_odd, slices, span_hashes, split_words
 
@@ -114,10 +113,9 @@ class Fertility:
         return len(text) / len(ids), float(self.partial[ids].mean()), float(entropy)
 
 
-@lru_cache(maxsize=1)
 def worker_fertility(vocabulary: bytes) -> Fertility:
     """This Python worker's vocabulary, read once for all of its tasks."""
-    return Fertility(vocabulary)
+    return keep_in_worker(Fertility, vocabulary, lambda: Fertility(vocabulary))
 
 
 def _bands(good: DataFrame, key: str) -> DataFrame:

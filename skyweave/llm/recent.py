@@ -1,4 +1,4 @@
-"""A bounded cache for values that are worked out again when forgotten."""
+"""What a Python worker remembers: a bounded cache, and one large object between tasks."""
 
 from __future__ import annotations
 
@@ -29,3 +29,19 @@ class Recent(dict):
             self.clear()
         self[key] = value
         return value
+
+
+_kept: dict = {}
+
+
+def keep_in_worker(kind: type, source: bytes, make: Callable):
+    """The object that ``make`` gives, kept for this worker's later tasks in place of any other."""
+    if (kind, source) not in _kept:
+        _kept.clear()
+        _kept[kind, source] = make()
+    return _kept[kind, source]
+
+
+def free_worker() -> None:
+    """Forget the kept object, before work that needs the memory."""
+    _kept.clear()
