@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame that is written as
 Parquet and read again as the next stage's documents.  All stages but the last
 return the columns they were given.
+
+What a stage decides is stored by document id before it meets the texts.  So Spark knows
+its size, and only shuffles the texts if that is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -21,14 +24,14 @@ from skyweave.llm.tables import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    good = score_quality(docs, tokenizer_file(BYTE_RANKS)).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    poor = score_quality(docs, tokenizer_file(BYTE_RANKS)).where("not kept").select("doc_id")
+    return docs.join(stored(poor, "poor-texts"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +41,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = mix_sources(docs).where("copies > 0")
-    rows = taken.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc_id")
-    return docs.join(rows, "doc_id").select(docs.columns)
+    taken = stored(mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies")),
+                   "copies-taken")
+    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
