@@ -7,8 +7,10 @@ united by adding up weights.  Ranges are cut to hold equal numbers of phrases, a
 part the phrases that begin with one very common word, so no range grows out of bounds.
 The count of a phrase whose own prefix a cut goes through is added up from both sides.
 
-A phrase is no more frequent than its words.  So words are counted first, and phrases
-are followed only over frequent words.  Words are compared by 64-bit hashes.
+A phrase is no more frequent than its words and pairs of words.  So these are counted
+first, and automata follow phrases only over frequent pairs.  Filters of fixed size tell
+the tasks which are frequent; they let some others through, but hold none back.  Words
+are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,19 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.llm.tables import stored
-from skyweave.llm.text_arrays import mix, slices, split_words
+from skyweave.llm.text_arrays import mix, random_odd, slices, split_words
 
 LONGEST = 5
 LEAST = 100
 BEST = 2000
 COUNTS_AT_ONCE = 1 << 19
 WORDS_AT_ONCE = 1 << 20
-# Bits of the filter that knows all frequent words, and some of the others.
+# Bits of a filter that knows all frequent words or pairs, and some of the others.
 FILTER_BITS = 1 << 26
 # Bits that the first words of a phrase give to its place in the order of prefixes.
 PLACE_BITS = (20, 14, 14, 14)
 SAMPLED = 1 << 10
 
+_FACTOR = random_odd(1, 41)[0]
 _PIECE_END = np.zeros(256, bool)
 _PIECE_END[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _GAP = _PIECE_END.copy()
@@ -95,8 +98,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")).withColumn("word", F.col("word").cast("string")))
 
 
-def word_filter(words: DataFrame) -> np.ndarray:
-    """A bit for each hash of a word's key; its size doesn't depend on the number of words."""
+def key_filter(words: DataFrame) -> np.ndarray:
+    """A bit for each hash of a key; its size doesn't depend on the number of keys."""
     cells = words.select(F.pmod("key", F.lit(FILTER_BITS)).alias("place")).groupBy(
         F.expr("cast(place div 64 as int)").alias("cell")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits"))
@@ -131,11 +134,18 @@ def _places(keys: np.ndarray, begins: list[np.ndarray]) -> np.ndarray:
     return place
 
 
-def _rows(batches, bits: np.ndarray):
-    """(keys, begins, places) of some millions of words at a time."""
+def _pair_keys(keys: np.ndarray) -> np.ndarray:
+    """A key for each word with the next; the last word has none next and gets any."""
+    return mix(keys * _FACTOR + np.roll(keys, -1))
+
+
+def _rows(batches, bits: np.ndarray, pair_bits: np.ndarray | None = None):
+    """(keys, begins, places) of about a million words at a time."""
     held, size = [], 0
     def ready():
         keys, joined = (np.concatenate(part) for part in zip(*held))
+        if pair_bits is not None:
+            joined &= _in_filter(pair_bits, _pair_keys(keys))
         begins = _reaches(_in_filter(bits, keys), joined)
         return keys, begins, _places(keys, begins)
     for part in slices(batches, "text"):
@@ -149,13 +159,23 @@ def _rows(batches, bits: np.ndarray):
         yield ready()
 
 
-def prefix_ranges(texts: DataFrame, bits, count: int) -> np.ndarray:
+def pair_counts(texts: DataFrame, bits) -> DataFrame:
+    """(key, n) of every two frequent words that follow each other."""
+    def run(batches):
+        for keys, begins, _ in _rows(batches, bits.value):
+            found, n = np.unique(_pair_keys(keys)[begins[1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def prefix_ranges(texts: DataFrame, filters, count: int) -> np.ndarray:
     """Where to cut the order of prefixes so that ranges hold about equally many phrases.
 
     A sample of the phrases sets the cuts.  They decide which task counts a phrase, not the result.
     """
     def run(batches):
-        for keys, begins, places in _rows(batches, bits.value):
+        for keys, begins, places in _rows(batches, *filters.value):
             yield pa.RecordBatch.from_arrays([pa.array(places[begins[1]][::SAMPLED])], ["place"])
 
     parts = [i / count for i in range(1, count)]
@@ -236,11 +256,14 @@ def _unite(cuts: np.ndarray, least: int):
 def frequent_phrases(texts: DataFrame, words: DataFrame, least: int = LEAST) -> DataFrame:
     """(path, n) of each phrase of two or more words that occurs ``least`` times: its words' keys and count."""
     spark = texts.sparkSession
-    bits = spark.sparkContext.broadcast(word_filter(words.where(F.col("n") >= least)))
-    cuts = prefix_ranges(texts, bits, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    frequent = F.col("n") >= least
+    words_known = key_filter(words.where(frequent))
+    bits = spark.sparkContext.broadcast(words_known)
+    filters = spark.sparkContext.broadcast((words_known, key_filter(pair_counts(texts, bits).where(frequent))))
+    cuts = prefix_ranges(texts, filters, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def build(batches):
-        for keys, begins, places in _rows(batches, bits.value):
+        for keys, begins, places in _rows(batches, *filters.value):
             if len(begins[1]):
                 yield build_automata(keys, begins, np.searchsorted(cuts, places, "right"))
 
