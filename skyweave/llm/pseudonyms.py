@@ -91,7 +91,10 @@ class Pseudonyms:
 
     def characters(self, text: str, kind: str, alphabets: list[str] = LETTERS) -> str:
         """Permute a text's letters and digits, each staying in its alphabet."""
-        owns = [next((a for a in alphabets if c in a), "") for c in text]
+        return self._within(text, [next((a for a in alphabets if c in a), "") for c in text], kind)
+
+    def _within(self, text: str, owns: list[str], kind: str) -> str:
+        """Permute a text whose characters each have an alphabet of their own, or none."""
         value, size = 0, 1
         for c, own in zip(text, owns):
             if own:
@@ -123,7 +126,13 @@ class Pseudonyms:
             if not 8 <= len(digits) <= 15:
                 return None
             country = re.match(r"\+(?:1|[0-9]{1,3}(?![0-9])|[0-9]{2})|", value)[0]
-            return country + self.characters(value[len(country):], kind)
+            number = value[len(country):]
+            places = [i for i, c in enumerate(number) if c.isdigit()]
+            owns = [LETTERS[0] if c.isdigit() else "" for c in number]
+            if country in ("", "+1") and len(places) == 10 and min(number[places[0]], number[places[3]]) > "1":
+                # North American area codes and exchanges begin with 2 to 9.
+                owns[places[0]] = owns[places[3]] = "23456789"
+            return country + self._within(number, owns, kind)
         if kind == "address":
             parts = [int(x) for x in value.split(".")]
             if max(parts) > 255:
@@ -148,9 +157,15 @@ class Pseudonyms:
             check = 98 - iban_rest(f"{plain[:2]}00{account}")
             following = iter(f"{plain[:2]}{check:02}{account}")
             return "".join(c if c == " " else next(following) for c in value)
-        if kind == "social" and (value[:3] in ("000", "666") or value[0] == "9" or "00" == value[4:6]
-                                 or value[-4:] == "0000"):
-            return None
+        if kind == "social":
+            area, group, serial = map(int, value.split("-"))
+            if area in (0, 666) or area >= 900 or not group or not serial:
+                return None
+            # Numbered without the areas, groups and serials that are never given out.
+            place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+            rest, serial = divmod(self.permute(place, 898 * 99 * 9999, kind), 9999)
+            area, group = divmod(rest, 99)
+            return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
         hexadecimal = kind == "secret" and not value.strip("0123456789abcdef")
         return self.characters(value, kind, HEX if hexadecimal else LETTERS)
 
@@ -196,9 +211,12 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text") -> Data
     Mail names, phone and card numbers, IBANs, US social security numbers, IPv4
     addresses, dates, and values given as passwords, tokens or access keys get
     pseudonyms of the same format.  Numbers that fail their format's check stay.
-    Keeps all columns and rows and adds ``n_replaced``; a null text stays null.
+    Keeps all columns and rows and adds ``n_replaced``, with as many ``_`` after it as set
+    it apart from the columns given; a null text stays null.
     """
-    kept = [c for c in docs.columns if c != "n_replaced"]
+    kept, count = docs.columns, "n_replaced"
+    while count in map(str.lower, kept):
+        count += "_"
 
     def run(batches):
         names = Pseudonyms(key)
@@ -209,8 +227,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text") -> Data
             changed = [names.text(text.as_py()) if hint else (text.as_py(), 0) for text, hint in zip(column, hints)]
             columns = {name: part.column(name) for name in kept}
             columns[text_column] = pa.array([text for text, _ in changed], column.type)
-            columns["n_replaced"] = pa.array([n for _, n in changed], pa.int64())
+            columns[count] = pa.array([n for _, n in changed], pa.int64())
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(0).cast("long").alias("n_replaced")).schema
+    schema = docs.select(*(F.col(f"`{c}`") for c in kept), F.lit(0).cast("long").alias(count)).schema
     return docs.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(run, schema)
