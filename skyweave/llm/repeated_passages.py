@@ -28,6 +28,8 @@ WINDOW = 13
 ROUNDS = 2
 NAMED_TOGETHER = 3
 MARKS_AT_ONCE = 1 << 20
+# Text behind one bucket of keys or documents, so that what a task holds doesn't grow with the input.
+BUCKET_BYTES = 8 << 20
 
 _FACTOR = random_odd(1, 31)[0]
 
@@ -165,9 +167,8 @@ def _by_document(bucket: pa.Table) -> pa.Table:
         pa.array(np.append(at, len(ids)), pa.int32()), pa.array(keys[order]))})
 
 
-def _shared(texts: DataFrame, all_holders: bool, keys_of) -> DataFrame:
+def _shared(texts: DataFrame, buckets: int, all_holders: bool, keys_of) -> DataFrame:
     """(id, keys): the keys of each text that other texts have too."""
-    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = texts.mapInArrow(_mark(buckets, all_holders, keys_of), MARKS)
     return (marks.groupBy("bucket").applyInArrow(_answer(buckets, all_holders), MARKS)
             .groupBy("bucket").applyInArrow(_by_document, "id long, keys array<long>"))
@@ -222,8 +223,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: s
                 ["id", "n_words", "n_removed", "kept", "kept_sha256"])
 
     result = "id long, n_words long, n_removed long, kept binary, kept_sha256 string"
-    suspects = stored(texts.join(_shared(texts, True, symbols), "id"), "texts-with-shared-symbols")
-    repeats = _shared(suspects, False, windows)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+    suspects = stored(texts.join(_shared(texts, buckets, True, symbols), "id"), "texts-with-shared-symbols")
+    repeats = _shared(suspects, buckets, False, windows)
     cut = suspects.select("id", "text").join(repeats, "id").mapInArrow(remove, result)
     whole = texts.withColumn("keys", F.lit(None).cast("array<long>")).mapInArrow(remove, result)
     both = whole.join(cut.select("id", *(F.col(c).alias(f"cut_{c}") for c in ("n_removed", "kept", "kept_sha256"))),
