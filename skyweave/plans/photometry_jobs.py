@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.operators import photometry, selection
+from skyweave.operators import outliers, photometry, selection
 from skyweave.plans.run import CatalogRun
 from skyweave.sources.catalog_lines import clean_source_rows, first_row_per_key
 from skyweave.schemas import CLEAN_LINE_SCHEMA
 
 
-def _unique_clean_lines(run: CatalogRun) -> DataFrame:
+def unique_clean_lines(run: CatalogRun) -> DataFrame:
     """First cleaned line per designation, all columns, no exclusions."""
     cleaned = clean_source_rows(run.catalog_lines(), keep_order=True)
     cols = [f.name for f in CLEAN_LINE_SCHEMA.fields if f.name != "designation"]
@@ -20,12 +20,12 @@ def _unique_clean_lines(run: CatalogRun) -> DataFrame:
 def select_excess_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-measured, unblended, artifact-free sources with a significant
     mid-infrared excess, by the survey's recorded rule."""
-    return selection.excess_candidates(_unique_clean_lines(CatalogRun(spark, data_dir)))
+    return selection.excess_candidates(unique_clean_lines(CatalogRun(spark, data_dir)))
 
 
 def band_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regenerated exclusion lists: extended candidates per latitude band."""
-    cands = selection.excess_candidates(_unique_clean_lines(CatalogRun(spark, data_dir)))
+    cands = selection.excess_candidates(unique_clean_lines(CatalogRun(spark, data_dir)))
     return selection.band_exclusions(cands)
 
 
@@ -37,7 +37,7 @@ def source_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sources_per_latitude_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sources and excess candidates per five-degree latitude band."""
     run = CatalogRun(spark, data_dir)
-    cands = selection.excess_candidates(_unique_clean_lines(run))
+    cands = selection.excess_candidates(unique_clean_lines(run))
     return photometry.latitude_bands(run.sources, cands)
 
 
@@ -66,6 +66,11 @@ def fit_photosphere_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     return photometry.photosphere_excess(CatalogRun(spark, data_dir).sources)
 
 
+def colour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual the infrared colours of each stored source are; higher scores are odder."""
+    return outliers.colour_outliers(CatalogRun(spark, data_dir).sources)
+
+
 def candidate_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess candidates that are stored sources, with what volunteers said.
 
@@ -77,7 +82,7 @@ def candidate_vote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     from skyweave.operators import votes as vo
     run = CatalogRun(spark, data_dir)
-    cands = selection.excess_candidates(_unique_clean_lines(run)).join(
+    cands = selection.excess_candidates(unique_clean_lines(run)).join(
         run.sources.select("designation"), "designation", "left_semi")
     cons = vo.subject_consensus(run.labels).select("ddid", "label", "n_votes", "share")
     subj = (run.subjects.where(F.col("wise_id").isNotNull())

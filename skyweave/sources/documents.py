@@ -64,6 +64,13 @@ def parse_subject_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     return p.withColumn("_reason", reason)
 
 
+def subject_fields() -> dict[str, Column]:
+    """The values of a line that :func:`parse_subject_docs` has parsed, exactly as written."""
+    return {"ddid": _text_only(F.col("_j._id.$oid")), "wise_id": F.col("_j.metadata.wise_id"),
+            "state": F.col("_j.state"), "im_2massj": F.col("_j.location.2massj"),
+            "im_2massk": F.col("_j.location.2massk")}
+
+
 def flatten_subjects(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """One row per valid subject line: ddid, wise_id, state and image URLs.
 
@@ -74,11 +81,7 @@ def flatten_subjects(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     p = parse_subject_docs(docs, doc_col)
     return (p.where(F.col("_reason").isNull())
              .select(*keep,
-                     _text_only(F.col("_j._id.$oid")).alias("ddid"),
-                     F.col("_j.metadata.wise_id").alias("wise_id"),
-                     F.col("_j.state").alias("state"),
-                     F.col("_j.location.2massj").alias("im_2massj"),
-                     F.col("_j.location.2massk").alias("im_2massk"),
+                     *[value.alias(name) for name, value in subject_fields().items()],
                      F.col("_j.created_at.$date").try_cast("timestamp").alias("created_at")))
 
 
