@@ -50,18 +50,20 @@ def build_pipeline() -> Pipeline:
 
 
 def train_and_score(sources: DataFrame, labels: DataFrame, seed: int = 7):
-    """Fit on labelled sources and score the unlabelled ones.
+    """Fit on all labelled sources and score the unlabelled ones.
 
     Returns (model, scores, held-out area under ROC) where scores holds
-    (designation, p_good, predicted) for every source without votes.
+    (designation, p_good, predicted) for every source without votes.  The
+    area comes from a model fitted on four fifths of the labelled sources.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     feats = feature_frame(sources)
     labelled = feats.join(labels, "designation")
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = build_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) \
-        if not test.isEmpty() else None
+    auc = None
+    if not train.isEmpty() and not test.isEmpty():
+        auc = BinaryClassificationEvaluator(labelCol="label").evaluate(build_pipeline().fit(train).transform(test))
+    model = build_pipeline().fit(labelled)
     unvoted = feats.join(labels.select("designation"), "designation", "left_anti")
     scored = model.transform(unvoted).select(
         "designation", F.get(vector_to_array("probability"), 1).alias("p_good"),

@@ -144,10 +144,13 @@ def weighted_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_candidate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that volunteers would judge each unvoted source a good
-    disk candidate, from a model trained on the voted ones."""
+    disk candidate, from a model trained on the voted ones.
+
+    How well the model does on held-out sources is stored beside the labels."""
     from skyweave.models.quality import train_and_score, training_labels
     run = CatalogRun(spark, data_dir)
     labels = training_labels(run.subjects, vo.subject_consensus(run.labels))
     labels = run.warehouse.overwrite(labels, "training_labels")
-    _, scored, _ = train_and_score(run.sources, labels)
+    _, scored, area = train_and_score(run.sources, labels)
+    run.warehouse.overwrite(spark.createDataFrame([(area,)], "area_under_roc double"), "model_score")
     return scored
