@@ -7,13 +7,13 @@ import os
 import pytest
 
 from skyweave.plans import (catalog_jobs, ingest_jobs, match_jobs, photometry_jobs,
-                            report_jobs, vote_jobs)
+                            publishing, report_jobs, vote_jobs)
 
-PYTHON_ALLOWED = {"approx_top_subjects", "predict_candidate_quality"}
+PYTHON_ALLOWED = {"approx_top_subjects", "colour_outliers", "predict_candidate_quality"}
 
 
 def _jobs():
-    for module in (catalog_jobs, ingest_jobs, match_jobs, photometry_jobs, report_jobs, vote_jobs):
+    for module in (catalog_jobs, ingest_jobs, match_jobs, photometry_jobs, publishing, report_jobs, vote_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
