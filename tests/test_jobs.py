@@ -174,3 +174,17 @@ def test_ids_stay_distinct_over_appends(spark, small):
         store()
         rows = store(allow_append=True)
         assert rows.select("id").distinct().count() == rows.count()
+
+
+@pytest.mark.parametrize("name", ["ingest_votes"])
+def test_loads_take_line_ids_that_lie_far_apart(spark, small, scratch, name):
+    from skyweave.plans import ingest_jobs
+    for table in os.listdir(small):
+        rows = spark.read.parquet(f"{small}/{table}")
+        if table == "vote_docs.parquet":
+            first = rows.agg(F.min("line_id")).first()[0]
+            rows = rows.withColumn("line_id", (F.col("line_id") - first) * 10 ** 14)
+        rows.write.parquet(f"{scratch}/{table}")
+    job = getattr(ingest_jobs, name)
+    rows = lambda folder: sorted(map(repr, job(spark, folder).drop("line_id").collect()))
+    assert rows(scratch) == rows(small)
