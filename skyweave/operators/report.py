@@ -93,13 +93,17 @@ def composite_report(sources: DataFrame, subjects: DataFrame, labels: DataFrame,
 
 def source_label_summary(sources: DataFrame, subjects: DataFrame, labels: DataFrame,
                          good_label: str = "good") -> DataFrame:
-    """Votes per source across its subjects: counts, top label, share of 'good'."""
+    """Votes per source across its subjects: counts, top label, share of 'good'.
+
+    Rows parsed from documents are far larger than Spark expects from the size of the
+    files, so the joins are merged rather than broadcast from the driver.
+    """
     subj = (subjects.where(F.col("wise_id").isNotNull())
                     .select(F.col("wise_id").alias("designation"), "ddid").distinct()
-                    .join(sources.select("designation"), "designation"))
+                    .join(sources.select("designation").hint("merge"), "designation"))
     lab = labels.where(F.col("classified_as").isNotNull()).select(
         "ddid", "vote_id", F.col("classified_as").alias("label")).distinct()
-    rows = subj.join(lab, "ddid")
+    rows = subj.join(lab.hint("merge"), "ddid")
     per_label = (rows.groupBy("designation", "label")
                      .agg(F.count_distinct("vote_id").alias("_v")))
     top = per_label.groupBy("designation").agg(
@@ -109,7 +113,7 @@ def source_label_summary(sources: DataFrame, subjects: DataFrame, labels: DataFr
         F.count_distinct("ddid").alias("n_subjects"),
         F.count_distinct("vote_id").alias("n_votes"),
         F.count_distinct(F.when(F.col("label") == good_label, F.col("vote_id"))).alias("_good"))
-    out = totals.join(top, "designation")
+    out = totals.join(top.hint("merge"), "designation")
     share = F.when(F.col("n_votes") > 0, F.col("_good") / F.col("n_votes"))
     return out.select("designation", "n_subjects", "n_votes", "n_labels",
                       F.col("_top.label").alias("top_label"), share.alias("good_share"))

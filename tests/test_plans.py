@@ -7,7 +7,7 @@ import os
 import pytest
 
 from skyweave.plans import (catalog_jobs, ingest_jobs, match_jobs, photometry_jobs,
-                            publishing, report_jobs, vote_jobs)
+                            publishing, report_jobs, review_jobs, vote_jobs)
 
 PYTHON_ALLOWED = {"approx_top_subjects", "colour_outliers", "predict_candidate_quality"}
 
@@ -31,3 +31,10 @@ def test_plan_shape(spark, data_root, name, job):
     assert "BroadcastNestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("job", [report_jobs.source_label_summary, review_jobs.reviews_as_of_consensus],
+                         ids=lambda job: job.__name__)
+def test_rows_parsed_from_documents_are_not_broadcast(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
