@@ -176,7 +176,7 @@ def test_ids_stay_distinct_over_appends(spark, small):
         assert rows.select("id").distinct().count() == rows.count()
 
 
-@pytest.mark.parametrize("name", ["ingest_votes"])
+@pytest.mark.parametrize("name", ["ingest_votes", "load_all_tables"])
 def test_loads_take_line_ids_that_lie_far_apart(spark, small, scratch, name):
     from skyweave.plans import ingest_jobs
     for table in os.listdir(small):
