@@ -26,7 +26,8 @@ def consensus_as_of(questions: DataFrame, votes: DataFrame, stretch_days: float
     Support only ever grows, so the leader at a moment is the best (support, label) that any
     vote had brought about by then: a running maximum.  Names with very many votes are
     split into stretches of time.  Each stretch starts from the totals carried over from
-    those before it, which are one row for each stretch and label.
+    those before it, which are one row for each stretch and label.  These totals grow with
+    the votes, so they are merged with them, not broadcast from the driver.
     """
     width = int(stretch_days * 86_400_000_000)
     stretch = F.floor(F.col("at") / width).alias("stretch")
@@ -44,7 +45,7 @@ def consensus_as_of(questions: DataFrame, votes: DataFrame, stretch_days: float
     here = Window.partitionBy("name", "stretch", "label").orderBy("at").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     brought = (support.withColumn("n", F.count("*").over(here))
-               .join(by_label.select("name", "label", "stretch", "before"), ["name", "label", "stretch"])
+               .join(by_label.select("name", "label", "stretch", "before").hint("merge"), ["name", "label", "stretch"])
                .select("name", "stretch", "at", "first", leader(F.col("before") + F.col("n")).alias("best")))
     asked = questions.select("name", F.unix_micros("asked_at").alias("at"), F.struct("*").alias("question")).select(
         "name", stretch, "at", F.lit(0).cast("long").alias("first"), "question")
@@ -58,7 +59,7 @@ def consensus_as_of(questions: DataFrame, votes: DataFrame, stretch_days: float
         "name", "stretch").agg(F.min("best").alias("best"), F.sum("known").alias("known"))
     marks = marks.select("name", "stretch", _carried(F.min("best"), ["name"]).alias("best_before"),
                          _carried(F.sum("known"), ["name"]).alias("known_before"))
-    found = answered.join(marks, ["name", "stretch"]).withColumn("best", F.least("best", "best_before"))
+    found = answered.join(marks.hint("merge"), ["name", "stretch"]).withColumn("best", F.least("best", "best_before"))
     return found.select("question.*", F.col("best.label").alias("consensus"),
                         F.coalesce(-F.col("best.lead"), F.lit(0)).cast("long").alias("n_votes"),
                         (F.col("known") + F.coalesce("known_before", F.lit(0))).alias("n_known"))

@@ -17,9 +17,9 @@ def reviews_as_of_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = run.raw("review_votes").select(
         F.col("designation").alias("name"), ntz_as_instant("voted_at").alias("asked_at"), "vote_id", "label")
     subjects = run.subjects.select("ddid", F.col("wise_id").alias("name")).distinct().join(
-        reviews.select("name"), "name", "left_semi")
+        reviews.select("name").hint("merge"), "name", "left_semi")
     votes = (explode_labels(run.votes).where("vote_id is not null and classified_as is not null")
-             .join(subjects, "ddid")
+             .join(subjects.hint("merge"), "ddid")
              .select("name", "vote_id", F.col("classified_as").alias("label"), F.col("received_at").alias("arrived_at")))
     return consensus_as_of(reviews, votes).select(
         "vote_id", F.col("name").alias("designation"), "label", "consensus", "n_votes", "n_known")
