@@ -11,21 +11,18 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from skyweave.sources.documents import LABEL_KEY, parse_vote_docs
-from skyweave.streaming.votes import batch_versions
+from skyweave.streaming.votes import batch_versions, first_arrivals
 
 LEAD = 3
 QUIET_DAYS = 180
 DAY = 86_400_000_000
 
-# Times are microseconds since 1970.  A row without a subject only tells how late it is.
-VOTES = "ddid string, labels array<string>, at long, line_id long"
+# Times are microseconds since 1970.
 # A row without a label counts the subject's votes.  Only retired subjects have a reason.
 TALLIES = "ddid string, label string, n long, at long, reason string, retired_at long"
 
@@ -33,31 +30,20 @@ TALLIES = "ddid string, label string, n long, at long, reason string, retired_at
 _BEFORE = -(1 << 62)
 
 
-def _first_copy(key, copies, state):
-    """A vote's first copy, unless an earlier batch had one, and the time of its newest copy."""
-    ends = None
-    for chunk in copies:
-        ends = pd.concat([ends, chunk]).sort_values(["at", "line_id"]).iloc[[0, -1]]
-    ddid = ends["ddid"].iloc[0]
-    if state.exists:
-        ddid = None
-    elif ddid is not None:
-        state.update((True,))
-    yield ends.assign(ddid=[ddid, None])[["ddid", "labels", "at", "line_id"]]
-
-
 def new_votes(lines: DataFrame) -> DataFrame:
-    """Each vote once, from its first line with a vote id, with its distinct labels."""
+    """Each vote once, from its first line with a vote id, with its distinct labels.
+
+    Rows without a subject only tell how late it is, as ``newest`` does in all rows.
+    """
     parsed = parse_vote_docs(lines.select("line_id", "received_at", "doc"))
     counts = F.col("_reason").isNull() & F.col("vote_id").isNotNull()
     given = F.transform("_annotations", lambda m: F.try_element_at(m, F.lit(LABEL_KEY)))
-    line = F.concat(F.lit("\u0000line:"), F.col("line_id").cast("string"))
-    votes = parsed.select(F.when(counts, F.col("vote_id")).otherwise(line).alias("_key"),
-                          F.when(counts, F.col("ddid")).alias("ddid"),
+    votes = parsed.select(F.when(counts, F.col("vote_id")).alias("_vote"), F.when(counts, F.col("ddid")).alias("ddid"),
                           F.array_distinct(F.filter(given, lambda x: x.isNotNull())).alias("labels"),
-                          F.unix_micros("received_at").alias("at"), "line_id")
-    return votes.groupBy("_key").applyInPandasWithState(_first_copy, VOTES, "seen boolean", "append",
-                                                        GroupStateTimeout.NoTimeout)
+                          "received_at", "line_id")
+    return first_arrivals(votes, F.col("_vote"), "ddid", "labels").select(
+        F.when(F.col("new"), F.col("ddid")).alias("ddid"), "labels", F.unix_micros("received_at").alias("at"),
+        "line_id", F.unix_micros("newest").alias("newest"))
 
 
 def _quiet(tallies: DataFrame, votes: DataFrame, clock: int, quiet_days: int) -> DataFrame:
@@ -135,7 +121,7 @@ def start_retirement(lines: DataFrame, root: str, checkpoint: str, lead: int = L
             return
         earlier = [versions[b] for b in sorted(versions) if b < batch_id]
         batch.persist()
-        clock = batch.agg(F.max("at")).first()[0]
+        clock = batch.agg(F.max("newest")).first()[0]
         if clock is not None:
             retired = _tallies(spark, earlier).where("reason is not null and label is null").select("ddid")
             votes = batch.where("ddid is not null").join(retired, "ddid", "left_anti")
@@ -143,7 +129,7 @@ def start_retirement(lines: DataFrame, root: str, checkpoint: str, lead: int = L
             tallies.write.parquet(f"{root}/batch={batch_id}/{uuid.uuid4().hex}")
         batch.unpersist()
 
-    return (new_votes(lines).writeStream.foreachBatch(retire).outputMode("append")
+    return (new_votes(lines).writeStream.foreachBatch(retire).outputMode("update")
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

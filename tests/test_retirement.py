@@ -104,3 +104,11 @@ def test_votes_meet_subjects_in_any_order(spark, scratch):
     want = {1: ("v1", "a", "A", True), 2: ("v2", "b", "B", True), 3: ("v3", "c", None, False), 5: ("v5", "a", "A", True)}
     assert run() == want and run() == want
     assert vs.read_vote_subjects(spark, out).count() == 4
+
+
+def test_seen_votes_are_a_running_aggregation(spark, scratch):
+    spark.createDataFrame(_made_up_lines()[:50], LINES).coalesce(1).write.parquet(f"{scratch}/in")
+    query = start_retirement(vote_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    # Python is not called for each vote, of which there are millions.
+    assert [s.operatorName for s in query.lastProgress.stateOperators] == ["stateStoreSave"]
