@@ -27,7 +27,8 @@ def publish_candidates(run: CatalogRun) -> DataFrame:
     votes = source_label_summary(run.sources, run.subjects, run.labels).where(F.col("top_label") == CONFIRMING_LABEL)
     excess = selection.excess_candidates(unique_clean_lines(run)).select("designation", "excess_sigma")
     confirmed = run.warehouse.overwrite(
-        run.sources.join(excess, "designation").join(votes.select("designation", "n_votes", "good_share"), "designation"),
+        run.sources.join(excess.hint("merge"), "designation")
+        .join(votes.select("designation", "n_votes", "good_share").hint("merge"), "designation"),
         "_confirmed_sources")
     positions = confirmed.where("ra is not null and dec is not null").select(
         F.col("id").alias("_sid"), F.col("designation").alias("_sdes"), F.col("ra").alias("_sra"), F.col("dec").alias("_sdec"))
