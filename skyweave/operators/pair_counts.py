@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.functions.sky import chord2, unit_vector
+from skyweave.functions.sky import unit_vector
 from skyweave.session import checkpoint_root
 
 # Cells per unit of length double this many times from the widest cells to the narrowest.
 WIDEST, NARROWEST, STEP = 3, 17, 2
-# Cell pairs with up to this many pairs of members are opened.
-FEW = 256
+# Cell pairs with up to this many pairs of members are opened; a task compares as many at once.
+FEW = 1 << 16
 SEP_DIGITS = 9
 AXES = "xyz"
 
@@ -49,6 +51,28 @@ def _side(cells: DataFrame, side: str) -> DataFrame:
     return cells.select(F.struct("*").alias(side))
 
 
+def _compare(limits: np.ndarray):
+    """Count the member pairs of opened cells by bin; ``limits`` are the squared chords that end the bins."""
+    def count(frames):
+        for frame in frames:
+            found = np.zeros(len(limits) + 1, dtype=np.int64)
+            for same, first, last, *members in frame.itertuples(index=False, name=None):
+                a, b = members[:3], members[3:]
+                below = np.zeros(last - first, dtype=np.int64)
+                step = max(1, FEW // len(b[0]))
+                for start in range(0, len(a[0]), step):
+                    apart = sum((one[start:start + step, None] - other) ** 2 for one, other in zip(a, b))
+                    below += [np.count_nonzero(apart < limit) for limit in limits[first:last]]
+                counts = np.diff(below, prepend=0, append=len(a[0]) * len(b[0]))
+                if same:
+                    # Each pair was met twice, and each member once with itself.
+                    counts[0] -= len(a[0])
+                    counts //= 2
+                found[first:last + 1] += counts
+            yield pd.DataFrame({"bin": np.arange(len(found), dtype=np.int32), "n": found})
+    return count
+
+
 def pair_counts(sources: DataFrame, edges: list[float]) -> DataFrame:
     """(bin, n_pairs): pairs of different rows by separation in degrees.
 
@@ -65,6 +89,9 @@ def pair_counts(sources: DataFrame, edges: list[float]) -> DataFrame:
     length = lambda part: F.sqrt(part("x") * part("x") + part("y") * part("y") + part("z") * part("z"))
     same = F.col("a.cell") == F.col("b.cell")
     margin = 10.0 ** (1 - SEP_DIGITS)
+    # A separation rounds to an edge or less if it is less than half a unit of the last digit above it.
+    limits = (2 * np.sin(np.radians(np.array(edges) + 0.5 * 10.0 ** -SEP_DIGITS) / 2)) ** 2
+    spread = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted, pairs = None, None
     for bits in range(WIDEST, NARROWEST + 1, STEP):
         cells = _cells(points, bits).checkpoint()
@@ -74,8 +101,10 @@ def pair_counts(sources: DataFrame, edges: list[float]) -> DataFrame:
                 for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))).alias("at"))
             pairs = near.join(_side(cells, "b"), F.col("at") == F.col("b.cell")).where(F.col("a.cell") <= F.col("b.cell"))
         else:
+            # A few cells make very many pairs, so the partitions are fixed: by size Spark would take a single one.
+            inner = _side(cells, "b").withColumn("at_b", F.col("b.wide")).repartition(spread, "at_b")
             pairs = (pairs.select("wide_a", "wide_b").join(_side(cells, "a"), F.col("wide_a") == F.col("a.wide"))
-                     .join(_side(cells, "b"), F.col("wide_b") == F.col("b.wide"))
+                     .repartition(spread, "wide_b").join(inner.hint("merge"), F.col("wide_b") == F.col("at_b"))
                      .where((F.col("wide_a") != F.col("wide_b")) | (F.col("a.cell") <= F.col("b.cell"))))
         pairs = (pairs.withColumn("first", _bin(_degrees(length(gap)) - margin, edges))
                  .withColumn("last", _bin(_degrees(length(reach)) + margin, edges))
@@ -86,11 +115,15 @@ def pair_counts(sources: DataFrame, edges: list[float]) -> DataFrame:
         split = pairs.where(F.col("first") != F.col("last"))
         few = F.col("n") <= (FEW if bits < NARROWEST else 1 << 62)
         corners = F.struct(*(F.floor((F.col(a) + 1) * 2 ** bits).alias(a) for a in AXES))
-        member = lambda side: points.select(corners.alias(f"wide_{side}"), F.struct("*").alias(side))
-        opened = (split.where(few).select("wide_a", "wide_b").join(member("a"), "wide_a").join(member("b"), "wide_b")
-                  .where((F.col("wide_a") != F.col("wide_b")) | (F.col("a.row") < F.col("b.row"))))
-        apart = F.sqrt(chord2(*(F.col(f"{side}.{a}") for side in "ab" for a in AXES)))
-        opened = opened.select(_bin(F.round(_degrees(apart), SEP_DIGITS), edges).alias("bin"), F.lit(1).cast("long").alias("n"))
+        wanted = split.where(few).select(F.explode(F.array("wide_a", "wide_b")).alias("cell")).distinct()
+        members = (points.withColumn("cell", corners).join(wanted, "cell", "left_semi")
+                   .groupBy("cell").agg(F.collect_list(F.struct(*AXES)).alias("m")))
+        side = lambda name: members.select(F.col("cell").alias(f"wide_{name}"),
+                                           *(F.col("m")[a].alias(f"{name}_{a}") for a in AXES))
+        opened = (split.where(few).join(side("a").hint("merge"), "wide_a").join(side("b").hint("merge"), "wide_b")
+                  .select((F.col("wide_a") == F.col("wide_b")).alias("same"), "first", "last",
+                          *(f"{name}_{a}" for name in "ab" for a in AXES))
+                  .mapInPandas(_compare(limits), "bin int, n long"))
         found = whole.unionByName(opened).groupBy("bin").agg(F.sum("n").alias("n"))
         counted = found if counted is None else counted.unionByName(found)
         pairs = split.where(~few)

@@ -114,3 +114,22 @@ def test_pairs_by_separation(spark):
     got = pair_counts(spark.createDataFrame(places, "ra double, dec double"), edges)
     assert {r.bin: r.n_pairs for r in got.collect()} == want
     assert pair_counts(spark.createDataFrame([], "ra double, dec double"), edges).count() == 0
+
+
+def test_members_of_close_cells_are_compared_in_arrays(spark, monkeypatch):
+    # A crowded field: a row for each of its pairs would grow with the square of the sources.
+    monkeypatch.setattr("skyweave.operators.pair_counts.FEW", 500)
+    places = [(10 + i % 20 * 0.003, 5 + i // 20 * 0.004) for i in range(200)] + [(10.0, 5.0)] * 3
+    edges = [0.01, 0.02, 0.04]
+    got = pair_counts(spark.createDataFrame(places, "ra double, dec double"), edges)
+    assert "MapInPandas" in got._jdf.queryExecution().executedPlan().toString()
+    want = {}
+    for i, (ra, dec) in enumerate(places):
+        for ra2, dec2 in places[:i]:
+            a, b, c, d = map(math.radians, (ra, dec, ra2, dec2))
+            half = math.sin((b - d) / 2) ** 2 + math.cos(b) * math.cos(d) * math.sin((a - c) / 2) ** 2
+            apart = round(math.degrees(2 * math.asin(math.sqrt(half))), 9)
+            place = next((k for k, edge in enumerate(edges) if apart <= edge), None)
+            if place is not None:
+                want[place] = want.get(place, 0) + 1
+    assert {r["bin"]: r["n_pairs"] for r in got.collect()} == want
