@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against other jobs over the small tables."""
 
+import json
 import math
 import os
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyweave.plans import match_jobs, vote_jobs
+from skyweave.plans.run import CatalogRun
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +190,14 @@ def test_loads_take_line_ids_that_lie_far_apart(spark, small, scratch, name):
     job = getattr(ingest_jobs, name)
     rows = lambda folder: sorted(map(repr, job(spark, folder).drop("line_id").collect()))
     assert rows(scratch) == rows(small)
+
+
+def test_later_subjects_take_line_ids_that_lie_far_apart(spark, scratch):
+    # Made-up subjects, one at each end of the line ids that fit.
+    doc = lambda ddid: json.dumps({"_id": {"$oid": ddid}, "state": "active", "metadata": {"wise_id": "J"}, "location": {}})
+    load = lambda *rows: spark.createDataFrame(rows, "line_id long, doc string")
+    run = CatalogRun(spark, scratch)
+    run.add_subjects(load((0, doc("a")), (6 * 10 ** 18, doc("b"))))
+    rows = run.add_subjects(load((1, doc("c")), (6 * 10 ** 18 + 1, doc("d")))).orderBy("id").collect()
+    assert {r["ddid"] for r in rows[:2]} == {"a", "b"} and {r["ddid"] for r in rows[2:]} == {"c", "d"}
+    assert len({r["id"] for r in rows}) == 4
