@@ -42,6 +42,9 @@ def source_votes(subjects: DataFrame, labels: DataFrame, fold: bool = False) ->
 
     The representative is the subject line with the lowest ddid among those
     with a label, then the lowest line_id.
+
+    Rows parsed from documents are far larger than Spark expects from the size of the
+    files, so this and the next join are merged rather than broadcast from the driver.
     """
     sets = label_sets(labels, fold)
     name = F.col("wise_id")
@@ -52,7 +55,7 @@ def source_votes(subjects: DataFrame, labels: DataFrame, fold: bool = False) ->
     # One row per subject line and label; collect_set then keeps only the
     # distinct labels, combined map-side, so even a source with very many
     # subject lines holds no more than its distinct labels in memory.
-    per_name = (subj.join(sets, "ddid")
+    per_name = (subj.hint("merge").join(sets, "ddid")
                     .select("*", F.explode("_labels").alias("_label"))
                     .groupBy("_name")
                     .agg(F.collect_set("_label").alias("_labels"), rep.alias("_rep")))
@@ -87,7 +90,7 @@ def composite_report(sources: DataFrame, subjects: DataFrame, labels: DataFrame,
     src = sources.withColumn("_name", _fold(F.col("designation")) if fold else F.col("designation"))
     urat = one_match_per_source(urat, urat_order).select(
         F.col("file_id").alias("id"), *OPTICAL_COLUMNS)
-    rep = src.join(votes, "_name").join(urat, "id", "left")
+    rep = src.join(votes.hint("merge"), "_name").join(urat.hint("merge"), "id", "left")
     return rep.select(*[F.col(c) for c in REPORT_COLUMNS])
 
 

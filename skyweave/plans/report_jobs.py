@@ -98,7 +98,7 @@ def read_report(warehouse: Warehouse, schema: T.StructType, name: str = REPORT_T
     rows = warehouse.read(name, T.StructType([*schema.fields, VERSION]))
     version = F.coalesce(VERSION.name, F.lit(0))
     newest = (rows.where(version > 0).groupBy("designation").agg(F.max(VERSION.name).alias("_newest")))
-    return (rows.join(newest, "designation", "left").where(version == F.coalesce("_newest", F.lit(0)))
+    return (rows.join(newest.hint("merge"), "designation", "left").where(version == F.coalesce("_newest", F.lit(0)))
             .select(*schema.fieldNames()))
 
 
@@ -110,16 +110,18 @@ def refresh_report(run: CatalogRun, vote_docs: DataFrame, name: str = REPORT_TAB
     ones (NULL-safe) and rows of new sources are appended; the rest of the table
     is not written again.  A repeated refresh adds nothing.  Returns the report
     with ``changed``, the number of rows inserted or replaced.
+
+    A later dump may touch most sources, so no join broadcasts its names or rows.
     """
     warehouse, subjects = run.warehouse, run.subjects
     all_labels = run.add_votes(vote_docs)
     new_ddids = explode_votes(vote_docs).where("classified_as is not null").select("ddid").distinct()
-    touched_names = subjects.join(new_ddids, "ddid", "left_semi") \
+    touched_names = subjects.join(new_ddids.hint("merge"), "ddid", "left_semi") \
                             .where(F.col("wise_id").isNotNull()).select("wise_id").distinct()
-    touched_subjects = subjects.join(touched_names, "wise_id", "left_semi")
-    touched_labels = all_labels.join(touched_subjects.select("ddid").distinct(), "ddid", "left_semi")
+    touched_subjects = subjects.join(touched_names.hint("merge"), "wise_id", "left_semi")
+    touched_labels = all_labels.join(touched_subjects.select("ddid").distinct().hint("merge"), "ddid", "left_semi")
     touched_sources = run.sources.join(
-        touched_names.withColumnRenamed("wise_id", "designation"), "designation", "left_semi")
+        touched_names.withColumnRenamed("wise_id", "designation").hint("merge"), "designation", "left_semi")
     fresh = rpt.composite_report(touched_sources, touched_subjects, touched_labels,
                                  warehouse.read(URAT.match_table, URAT.match_schema()))
     stored = read_report(warehouse, fresh.schema, name)
@@ -127,7 +129,7 @@ def refresh_report(run: CatalogRun, vote_docs: DataFrame, name: str = REPORT_TAB
     for c in rpt.REPORT_COLUMNS[1:]:
         same = same & F.col(f"n.`{c}`").eqNullSafe(F.col(f"o.`{c}`"))
     known = stored.withColumn("_known", F.lit(True))
-    changed = (fresh.alias("n").join(known.alias("o"), "designation", "left")
+    changed = (fresh.alias("n").join(known.hint("merge").alias("o"), "designation", "left")
                .where(F.col("_known").isNull() | ~same)
                .select(*[F.col("designation") if c == "designation" else F.col(f"n.`{c}`").alias(c)
                          for c in rpt.REPORT_COLUMNS]))

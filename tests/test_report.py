@@ -33,6 +33,8 @@ def test_fixture_report(spark):
         "imag double, gmag double")
     rep = composite_report(src, subjects, labels, urat)
     assert rep.columns == REPORT_COLUMNS
+    # Subjects and votes grow with the dumps, so none may pass through Spark's driver.
+    assert "Broadcast" not in rep._jdf.queryExecution().sparkPlan().toString()
     got = {r["designation"]: r for r in rep.collect()}
     assert set(got) == {"JA", "JB", "JG"}
     assert got["JA"]["classification"] == "good;multi" and got["JA"]["ddid"] == "s1"
