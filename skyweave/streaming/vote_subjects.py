@@ -39,7 +39,10 @@ def _first_subject(key, copies, state):
     state.update((True,))
     first = None
     for chunk in copies:
-        first = pd.concat([first, chunk]).sort_values("line_id").head(1)
+        # Most subjects have a single export, which needs no sorting.
+        if first is not None or len(chunk) > 1:
+            chunk = pd.concat([first, chunk]).sort_values("line_id").head(1)
+        first = chunk
     yield first[["ddid", "wise_id", "state", "phase"]]
 
 
