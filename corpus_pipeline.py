@@ -5,7 +5,8 @@ Parquet and read again as the next stage's documents.  All stages but the last
 return the columns they were given.
 
 What a stage decides is stored by document id before it meets the texts.  So Spark knows
-its size, and only shuffles the texts if that is too large to broadcast.
+its size, and only shuffles the texts if that is too large to broadcast.  How often the mix
+takes a text is told by marks of bounded size, which leave few texts to shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from skyweave.llm.byte_bpe import encode_texts
 from skyweave.llm.jaccard_join import near_duplicate_groups
 from skyweave.llm.jobs import BYTE_RANKS, pseudonym_key, tokenizer_file
-from skyweave.llm.mixing import mix_sources
+from skyweave.llm.mixing import MOST_COPIES, mix_sources
 from skyweave.llm.pseudonyms import pseudonymise
 from skyweave.llm.quality import score_quality
-from skyweave.llm.tables import stored
+from skyweave.llm.tables import stored, with_small_number
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +42,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = stored(mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies")),
-                   "copies-taken")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    taken = stored(mix_sources(docs).select("doc_id", F.col("copies").cast("int").alias("_copies")), "copies-taken")
+    mixed = with_small_number(docs, "doc_id", taken, MOST_COPIES).where("_copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.llm.recent import free_worker
-from skyweave.llm.tables import stored
+from skyweave.llm.tables import split_by_marks, stored
 from skyweave.llm.text_arrays import mix, random_odd, slices, span_hashes, split_words
 from skyweave.operators.neighbors import connected_components
 
@@ -180,7 +180,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
     # Stored, so that Spark can split the join when one text has very many copies.
     copied = stored(found.where("digest is not null").groupBy("digest")
                     .agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"), "copied-texts")
-    members = stored(found.join(copied, "digest", "left").select(
+    # Sketches are large, so those of texts without copies stay where they are.
+    twins, single = split_by_marks(found, "digest", copied)
+    members = stored(twins.join(copied, "digest", "left").unionByName(single, allowMissingColumns=True).select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"), "bands"), "text-classes")
     distinct = members.where("id = first and n_shingles > 0")
 
@@ -193,6 +195,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_column: str = "
 def _links(texts: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the texts that similar texts connect."""
     families = stored(_families(distinct), "text-families")
+    # Few texts have similar ones, so the others needn't be shuffled.
+    texts, _ = split_by_marks(texts, "id", families)
     placed = families.join(texts, "id")
     leads = (F.col("groups") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("texts")) < LEADERS)
     own = F.array(F.col("group").cast("long"))
@@ -231,7 +235,7 @@ def _families(distinct: DataFrame) -> DataFrame:
                .where("b < last").drop("last"))
     # Stored, so that Spark can split the joins when very many texts share a bucket.
     shared = stored(buckets.join(leaders, "bucket"), "shared-buckets")
-    held = distinct.select("id", "bands")
+    held, _ = split_by_marks(distinct.select("id", "bands"), "id", shared)
     pairs = shared.where("id > b").select(F.col("id").alias("a"), "b").distinct()
     pairs = stored(pairs.join(held.toDF("a", "a_bands"), "a").join(held.toDF("b", "b_bands"), "b")
                    .mapInArrow(_alike, "a long, b long"), "leader-pairs")
