@@ -42,7 +42,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    taken = stored(mix_sources(docs).select("doc_id", F.col("copies").cast("int").alias("_copies")), "copies-taken")
+    taken = stored(mix_sources(docs).groupBy("doc_id").agg(F.sum("copies").cast("int").alias("_copies")), "copies-taken")
     mixed = with_small_number(docs, "doc_id", taken, MOST_COPIES).where("_copies > 0")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 

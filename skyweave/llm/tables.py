@@ -51,16 +51,17 @@ def split_by_marks(df: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFram
 
 
 def with_small_number(df: DataFrame, key: str, numbers: DataFrame, most: int) -> DataFrame:
-    """Add to each row the number from 0 to ``most`` that ``numbers`` (key, number) has for its key.
+    """Join df with ``numbers`` (key, number), which has each of its keys once.
 
-    Every key has a number.  Keys mark one bit for their number.  Where a row finds the mark
-    of one number only, that is its own; other rows are joined, so few large rows are shuffled.
+    Keys mark one bit for their number.  Where a row finds the mark of one number from 0 to
+    ``most`` only, that is its own; other rows are joined, so few large rows are shuffled.
     """
     name = numbers.columns[1]
-    marks = numbers.groupBy(_word(key).alias("_word")).agg(*_marks(key, *(F.col(name) == n for n in range(most + 1))))
-    marked = [F.getbit(f"_bits{n}", _bit(key)) == 1 for n in range(most + 1)]
-    found = df.withColumn("_word", _word(key)).join(F.broadcast(marks), "_word")
-    alone = sum((m.cast("int") for m in marked), F.lit(0)) == 1
+    marks = numbers.groupBy(_word(key).alias("_word")).agg(
+        *_marks(key, *(F.col(name) == n for n in range(most + 1)), F.col(name) > most))
+    *marked, larger = [F.getbit(f"_bits{n}", _bit(key)) == 1 for n in range(most + 2)]
+    found = df.where(F.col(key).isNotNull()).withColumn("_word", _word(key)).join(F.broadcast(marks), "_word")
+    alone = ~larger & (sum((m.cast("int") for m in marked), F.lit(0)) == 1)
     sure = found.where(alone).withColumn(name, F.coalesce(*(F.when(m, F.lit(n)) for n, m in enumerate(marked))))
     return (sure.select(*df.columns, name)
             .unionByName(found.where(~alone).select(df.columns).join(numbers, key).select(*df.columns, name)))

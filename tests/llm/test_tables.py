@@ -8,7 +8,7 @@ from skyweave.llm import tables
 
 @pytest.fixture(scope="module")
 def numbers(spark):
-    return spark.range(3000).select(F.col("id").alias("key"), (F.col("id") * 7 % 3).cast("int").alias("n"))
+    return spark.range(3000).select(F.col("id").alias("key"), (F.col("id") * 7 % 5).cast("int").alias("n"))
 
 
 @pytest.mark.parametrize("words", [1, 20, tables.MARK_WORDS])
@@ -16,7 +16,7 @@ def test_numbers_are_right_however_many_keys_share_a_mark(numbers, monkeypatch,
     monkeypatch.setattr(tables, "MARK_WORDS", words)
     rows = numbers.select(F.col("key").cast("string").alias("text"), "key")
     got = tables.with_small_number(rows, "key", numbers, 2).collect()
-    assert sorted(map(tuple, got)) == sorted((str(i), i, i * 7 % 3) for i in range(3000))
+    assert sorted(map(tuple, got)) == sorted((str(i), i, i * 7 % 5) for i in range(3000))
 
 
 @pytest.mark.parametrize("words", [1, tables.MARK_WORDS])
